@@ -43,13 +43,13 @@ def _sql(c) -> str:
 def add_seconds(ts, seconds) -> Column:
     """``ts`` plus a (column or literal) number of seconds, staying zone-less."""
     sec = seconds if isinstance(seconds, Column) else F.lit(seconds)
-    return F.timestampadd("MICROSECOND", (sec * F.lit(1_000_000)).cast("long"), _col(ts))
+    return F.timestamp_add("MICROSECOND", (sec.cast("double") * F.lit(1e6)).cast("long"), _col(ts))
 
 
 def ntz_from_epoch_seconds(seconds) -> Column:
     """Zone-less timestamp of an epoch-second count (the UTC wall clock of that instant)."""
     sec = _col(seconds).cast("long")
-    return F.timestampadd("SECOND", sec, F.expr(EPOCH_NTZ))
+    return F.timestamp_add("SECOND", sec, F.expr(EPOCH_NTZ))
 
 
 def floor_time(ts: str, step_seconds: int, origin: dt.datetime | None = None) -> Column:
@@ -63,7 +63,7 @@ def floor_time(ts: str, step_seconds: int, origin: dt.datetime | None = None) ->
         origin_us = int((origin - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
     us = epoch_micros(ts)
     bucket = F.floor((us - F.lit(origin_us)) / F.lit(step)).cast("long") * F.lit(step) + F.lit(origin_us)
-    return F.timestampadd("MICROSECOND", bucket, F.expr(EPOCH_NTZ))
+    return F.timestamp_add("MICROSECOND", bucket, F.expr(EPOCH_NTZ))
 
 
 def log_positive(c) -> Column:

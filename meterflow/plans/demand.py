@@ -27,7 +27,7 @@ def with_period_slot(df: DataFrame, ts: str) -> DataFrame:
     since = epoch_micros(ts) - F.lit(_ORIGIN_US)
     period = F.floor(since / F.lit(_PERIOD_US)).cast("long")
     slot = (F.floor((since - period * F.lit(_PERIOD_US)) / F.lit(_SLOT_US)) + 1).cast("int")
-    start = F.timestampadd("DAY", (period * PERIOD_DAYS).cast("int"), ntz_literal(PERIOD_ORIGIN))
+    start = F.timestamp_add("DAY", (period * PERIOD_DAYS).cast("int"), ntz_literal(PERIOD_ORIGIN))
     return df.withColumn("period_start", start).withColumn("slot", slot)
 
 
@@ -54,7 +54,7 @@ def demand_arrays(clean: DataFrame) -> DataFrame:
 def demand_slots(arrays: DataFrame) -> DataFrame:
     """The long form of :func:`demand_arrays`: one row per (home, period, slot)."""
     exploded = arrays.select(
-        "home_id", "period_start", F.posexplode(F.arrays_zip("demand", "observed")).alias("_i", "_v")
+        "home_id", "period_start", F.posexplode_outer(F.arrays_zip("demand", "observed")).alias("_i", "_v")
     )
     return exploded.select(
         "home_id",
@@ -77,7 +77,7 @@ def forecast_arrays(forecasts: DataFrame) -> DataFrame:
     spill = rows.where(F.col("slot") <= FORECAST_SLOTS - SLOTS).select(
         "home_id",
         "model",
-        F.timestampadd("DAY", F.lit(-PERIOD_DAYS), "period_start").alias("period_start"),
+        F.timestamp_add("DAY", F.lit(-PERIOD_DAYS), "period_start").alias("period_start"),
         (F.col("slot") + SLOTS).alias("slot"),
         "prediction",
         F.lit(False).alias("own"),

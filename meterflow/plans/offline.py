@@ -70,6 +70,6 @@ def with_dynamic_plan(arrays: DataFrame, demand: str = "demand", prices: Prices
 def explode_plan(df: DataFrame, keys: list[str], plan: str, extra: list[str] | None = None) -> DataFrame:
     """One row per slot of plan array ``plan``: ``slot`` (1-based) and ``x_kw``."""
     extra = extra or []
-    return df.select(*keys, *extra, F.posexplode(plan).alias("_i", "x_kw")).select(
+    return df.select(*keys, *extra, F.posexplode_outer(plan).alias("_i", "x_kw")).select(
         *keys, (F.col("_i") + 1).cast("int").alias("slot"), "x_kw", *extra
     )

@@ -95,8 +95,8 @@ def level_onsets(w: str, levels: str, p="2.0D", a="20.0D", b="20.0D") -> str:
 def plan_from_onsets(levels: str, onsets: str, n: str) -> str:
     """Plan of length ``n``: per slot the highest level that is on, else 0."""
     return (
-        f"transform(sequence(0, {n} - 1), pk -> coalesce(array_max(transform(sequence(0, size({levels}) - 1), "
-        f"pi -> IF(element_at(element_at({onsets}, pi + 1), pk + 1), element_at({levels}, pi + 1), NULL))), 0D))"
+        f"transform(sequence(0, {n} - 1), pk -> coalesce(array_max(zip_with({levels}, {onsets}, "
+        f"(pl, po) -> IF(element_at(po, pk + 1), pl, NULL))), 0D))"
     )
 
 

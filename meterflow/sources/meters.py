@@ -39,14 +39,14 @@ def unify_layout(raw: DataFrame) -> DataFrame:
 def keep_lowest_reading(unified: DataFrame) -> DataFrame:
     """Per ``(home_id, ts)`` the row with the lowest ``reading_id``.
 
-    ``min`` over a struct led by ``reading_id`` is a plain hash aggregate with a map-side partial
-    step, so repeated deliveries collapse before the shuffle. Rows sharing a ``reading_id`` are
-    copies, so the struct minimum is a whole, real row.
+    ``min_by`` over fixed-width values is a plain hash aggregate with a map-side partial step, so
+    repeated deliveries collapse before the shuffle. Rows sharing a ``reading_id`` are copies, so the
+    values taken together form one whole, real row.
     """
-    picked = unified.groupBy("home_id", "ts").agg(
-        F.min(F.struct("reading_id", *CLEAN_MEASURES)).alias("_r")
+    return unified.groupBy("home_id", "ts").agg(
+        F.min("reading_id").alias("reading_id"),
+        *[F.min_by(c, "reading_id").alias(c) for c in CLEAN_MEASURES],
     )
-    return picked.select("home_id", "ts", *[F.col(f"_r.{c}").alias(c) for c in ["reading_id", *CLEAN_MEASURES]])
 
 
 def clean_readings(raw: DataFrame) -> DataFrame:
