@@ -1,0 +1,112 @@
+"""Tree forecasters on MLlib: three boosted presets, randomised trees, bagged trees and AdaBoost.R2.
+
+Preset tree counts are long; jobs pass smaller counts through ``TreeSizes`` where runtime matters.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class TreeSizes:
+    """Ensemble sizes: the published presets, or smaller counts for quick runs."""
+
+    robust: int = 3000
+    shallow: int = 5000
+    subsampled: int = 4060
+    random_trees: int = 100
+    bagged: int = 10
+    adaboost_rounds: int = 50
+    max_depth_full: int = 30
+
+
+PRESETS = TreeSizes()
+QUICK = TreeSizes(robust=30, shallow=40, subsampled=30, random_trees=20, bagged=10, adaboost_rounds=15,
+                  max_depth_full=12)
+
+
+def with_vector(df: DataFrame) -> DataFrame:
+    return df.withColumn("features", array_to_vector("x"))
+
+
+def estimator(name: str, sizes: TreeSizes = PRESETS):
+    """The MLlib estimator of a tree preset (labels in ``label_kw``, features in ``features``)."""
+    common = dict(featuresCol="features", labelCol="label_kw", predictionCol="predicted_kw")
+    if name == "boosted_robust":
+        return GBTRegressor(maxIter=sizes.robust, stepSize=0.03, maxDepth=4, featureSubsetStrategy="sqrt",
+                            minInstancesPerNode=20, lossType="absolute", seed=42, **common)
+    if name == "boosted_shallow":
+        return GBTRegressor(maxIter=sizes.shallow, stepSize=0.005, maxDepth=2, maxBins=200, subsamplingRate=0.75,
+                            featureSubsetStrategy="0.2", seed=7, **common)
+    if name == "boosted_subsampled":
+        return GBTRegressor(maxIter=sizes.subsampled, stepSize=0.01, maxDepth=4, subsamplingRate=0.7,
+                            featureSubsetStrategy="0.7", seed=27, **common)
+    if name == "random_trees":
+        return RandomForestRegressor(numTrees=sizes.random_trees, bootstrap=False, featureSubsetStrategy="onethird",
+                                     maxDepth=sizes.max_depth_full, seed=42, **common)
+    if name == "bagged_trees":
+        return RandomForestRegressor(numTrees=sizes.bagged, bootstrap=True, subsamplingRate=1.0,
+                                     featureSubsetStrategy="all", maxDepth=sizes.max_depth_full, seed=42, **common)
+    raise KeyError(name)
+
+
+class AdaBoostR2:
+    """AdaBoost.R2 (Drucker, 1997) with linear loss over depth-3 regression trees.
+
+    Row weights are a column; each round fits a weighted tree, scores the training rows, and reweights
+    them with ``beta^(1 - e_i)``. The weighted training table is checkpointed each round so lineage
+    stays short. Prediction is the weighted median of the rounds' predictions, weights ``log(1/beta)``.
+    """
+
+    def __init__(self, rounds: int = 50, depth: int = 3, learning_rate: float = 1.0, seed: int = 42):
+        self.rounds, self.depth, self.lr, self.seed = rounds, depth, learning_rate, seed
+        self.models, self.alphas = [], []
+
+    def fit(self, train: DataFrame) -> "AdaBoostR2":
+        n = train.count()
+        data = train.select("features", "label_kw").withColumn("_w", F.lit(1.0 / max(n, 1))).checkpoint()
+        for r in range(self.rounds):
+            tree = DecisionTreeRegressor(featuresCol="features", labelCol="label_kw", weightCol="_w",
+                                         maxDepth=self.depth, predictionCol="_p", seed=self.seed + r).fit(data)
+            scored = tree.transform(data).withColumn("_err", F.abs(F.col("_p") - F.col("label_kw")))
+            stats = scored.agg(F.max("_err").alias("m"), F.sum("_w").alias("s")).collect()[0]
+            if not stats["m"]:
+                self.models.append(tree)
+                self.alphas.append(1.0)
+                break
+            scored = scored.withColumn("_e", F.col("_err") / F.lit(stats["m"]))
+            loss = scored.agg(F.sum(F.col("_w") * F.col("_e")).alias("l")).collect()[0]["l"] / stats["s"]
+            if loss >= 0.5:
+                if not self.models:
+                    self.models.append(tree)
+                    self.alphas.append(1.0)
+                break
+            beta = max(loss, 1e-12) / (1 - loss)
+            self.models.append(tree)
+            self.alphas.append(self.lr * math.log(1 / beta))
+            data = scored.select("features", "label_kw",
+                                 (F.col("_w") * F.pow(F.lit(beta), (1 - F.col("_e")) * self.lr)).alias("_w")).checkpoint()
+        return self
+
+    def transform(self, df: DataFrame, out: str = "predicted_kw") -> DataFrame:
+        preds = df
+        for i, tree in enumerate(self.models):
+            preds = tree.setPredictionCol(f"_p{i}").transform(preds)
+        pairs = F.array(*[F.struct(F.col(f"_p{i}").alias("p"), F.lit(a).alias("w")) for i, a in enumerate(self.alphas)])
+        half = sum(self.alphas) / 2.0
+        ordered = F.array_sort(pairs)
+        median = F.aggregate(
+            ordered, F.struct(F.lit(0.0).alias("c"), F.lit(None).cast("double").alias("v")),
+            lambda acc, e: F.struct((acc["c"] + e["w"]).alias("c"),
+                                    F.when(acc["v"].isNull() & (acc["c"] + e["w"] >= F.lit(half)), e["p"])
+                                    .otherwise(acc["v"]).alias("v")),
+            lambda acc: acc["v"],
+        )
+        return preds.withColumn(out, median).drop(*[f"_p{i}" for i in range(len(self.models))])
