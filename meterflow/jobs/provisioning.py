@@ -249,3 +249,31 @@ def receding_cost_against_forecast(spark: SparkSession, data_dir: str) -> DataFr
             "AS (policy, cost_vs_forecast, cost_vs_demand)"
         ),
     )
+
+
+# Reference SQL (DuckDB) for fleet_static_capacity with prices p = 0.2, a = 2, b = 2: hourly mean
+# of valid clean loads per home, the k-th largest as capacity, and the cost of holding it each hour.
+FLEET_STATIC_CAPACITY_SQL = """
+WITH ranked AS (
+  SELECT home_id, ts,
+    coalesce(CASE WHEN isnan(use_kw) THEN NULL ELSE use_kw END,
+             CASE WHEN isnan(usage_kw) THEN NULL ELSE usage_kw END) AS load_kw,
+    row_number() OVER (PARTITION BY home_id, ts ORDER BY reading_id) AS rn
+  FROM meter_readings
+), hourly AS (
+  SELECT home_id, date_trunc('hour', ts) AS hour, avg(load_kw) AS y
+  FROM ranked WHERE rn = 1 AND load_kw IS NOT NULL GROUP BY home_id, date_trunc('hour', ts)
+), ordered AS (
+  SELECT home_id, y, count(*) OVER (PARTITION BY home_id) AS t,
+    row_number() OVER (PARTITION BY home_id ORDER BY y DESC) AS r
+  FROM hourly
+), capacity AS (
+  SELECT home_id, max(t) AS t,
+    greatest(coalesce(max(CASE WHEN r = floor((t * 0.2 + 2.0) / 2.0) + 1 THEN y END), 0.0), 0.0) AS c
+  FROM ordered GROUP BY home_id
+)
+SELECT c.home_id, CAST(c.t AS INTEGER) AS hours, c.c AS capacity_kw,
+  c.t * 0.2 * c.c + 2.0 * sum(greatest(0.0, h.y - c.c)) + 2.0 * c.c AS cost
+FROM capacity c JOIN hourly h ON h.home_id = c.home_id
+GROUP BY c.home_id, c.t, c.c
+"""
