@@ -16,6 +16,9 @@ from meterflow.models import data as md
 from meterflow.models import linear as lin
 from meterflow.models import trees as tr
 from meterflow.operators import features as feat
+from meterflow.operators.splits import chrono_split as chrono_split_rows
+from meterflow.operators.splits import expanding_folds as expanding_fold_rows
+from meterflow.operators.timeseries import daily_feature_base as daily_of_hourly
 from meterflow.session import new_output_dir
 
 SIZES = tr.QUICK
@@ -28,10 +31,14 @@ STACK_BASES = LINEAR + TREES + ["adaboost"]
 class Prepared:
     """The scaled training table of a data folder, persisted once for every model of a job."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        raw = md.training_table(feat.lag_features(hourly(spark, data_dir))).checkpoint()
-        self.stats = md.robust_stats(raw).checkpoint()
-        self.medians, self.scales = md.stats_arrays(self.stats)
+    def __init__(self, spark: SparkSession, data_dir: str, raw: DataFrame | None = None,
+                 features: list[str] = md.FEATURES):
+        """``raw`` (home_id, ts, label_kw, split, test_fold, x) defaults to the hourly lag table."""
+        if raw is None:
+            raw = md.training_table(feat.lag_features(hourly(spark, data_dir)))
+        raw = raw.checkpoint()
+        self.stats = md.robust_stats(raw, features).checkpoint()
+        self.medians, self.scales = md.stats_arrays(self.stats, features)
         self.table = tr.with_vector(md.scaled(raw, self.medians, self.scales)).checkpoint()
         self._grams = None
 
@@ -230,3 +237,49 @@ def cross_validated_mae(spark: SparkSession, data_dir: str, models: list[str] |
         maes = [m for m in _fold_mae(prep, name) if m is not None]
         rows.append((name, len(maes), float(np.mean(maes)) if maes else None, float(np.std(maes)) if maes else None))
     return spark.createDataFrame(rows, "model string, folds int, mae_mean double, mae_std double")
+
+
+SAME_DAY_FEATURES = ["temperature", "wind_speed", "humidity", "pressure_log", "cloud_cover", "wind_bearing",
+                     "precip_intensity", "dew_point"]
+
+
+def _mae_rows(pred: DataFrame, model: str) -> DataFrame:
+    return pred.groupBy("split").agg(F.avg(F.abs(F.col("predicted_kw") - F.col("label_kw"))).alias("mae_kw")).select(
+        F.lit(model).alias("model"), "split", "mae_kw")
+
+
+def same_day_load_estimate(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           models: list[str] | None = None) -> DataFrame:
+    """Each day's mean load estimated from the same day's weather; models ranked on held-out days.
+
+    Rows are daily feature rows with a load and all eight weather columns. The last fifth of each
+    home's days is test. Every model is fitted on the pooled train rows of the fleet; the persistence
+    baseline is the load two rows earlier. The daily feature table and each model's test predictions
+    are written under ``out_dir``.
+    """
+    out_dir = out_dir or new_output_dir(spark, "same_day_load_estimate")
+    daily = daily_of_hourly(hourly(spark, data_dir))
+    daily.write.mode("errorifexists").parquet(f"{out_dir}/daily_features")
+    daily = spark.read.parquet(f"{out_dir}/daily_features")
+    cols = ["load_kw", *SAME_DAY_FEATURES]
+    rows = daily.where(F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False)).withColumnRenamed("day", "ts")
+    split = chrono_split_rows(rows)
+    train = expanding_fold_rows(split.where(F.col("split") == "train")).select("home_id", "ts", "test_fold")
+    raw = split.join(train, ["home_id", "ts"], "left").select(
+        "home_id", "ts", F.col("load_kw").alias("label_kw"), "split", "test_fold",
+        F.array(*[F.col(c) for c in SAME_DAY_FEATURES]).alias("x"))
+    prep = Prepared(spark, data_dir, raw=raw, features=SAME_DAY_FEATURES)
+    scores = []
+    for name in models or CV_MODELS:
+        pred = fit_model(prep, name)(prep.table)
+        pred.where(F.col("split") == "test").select("home_id", F.col("ts").alias("day"), "label_kw", "predicted_kw") \
+            .write.mode("errorifexists").parquet(f"{out_dir}/test_predictions/model={name}")
+        scores.append(_mae_rows(pred, name))
+    w = Window.partitionBy("home_id").orderBy("ts")
+    base = prep.table.withColumn("predicted_kw", F.lag("label_kw", 2).over(w)).where(F.col("predicted_kw").isNotNull())
+    scores.append(_mae_rows(base, "baseline"))
+    board = scores[0]
+    for s in scores[1:]:
+        board = board.unionByName(s)
+    rank = Window.partitionBy("split").orderBy(F.col("mae_kw").asc_nulls_last(), "model")
+    return board.withColumn("rank_no", F.row_number().over(rank).cast("int"))

@@ -42,9 +42,9 @@ def exact_quantiles(long: DataFrame, qs: list[float]) -> DataFrame:
     return got.select("feature", "q", (F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))).alias("value"))
 
 
-def robust_stats(table: DataFrame) -> DataFrame:
-    """Per lag feature of the train rows: median, quartiles and the scale (IQR, or 1 when it is 0)."""
-    names = F.array(*[F.lit(n) for n in FEATURES])
+def robust_stats(table: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """Per feature of the train rows: median, quartiles and the scale (IQR, or 1 when it is 0)."""
+    names = F.array(*[F.lit(n) for n in features])
     long = table.where(F.col("split") == "train").select(
         F.explode(F.arrays_zip(names.alias("feature"), F.col("x").alias("value"))).alias("_z")).select("_z.*")
     q = exact_quantiles(long, [0.25, 0.5, 0.75])
@@ -56,10 +56,10 @@ def robust_stats(table: DataFrame) -> DataFrame:
     return wide.withColumn("scale", F.when(F.col("p75") == F.col("p25"), F.lit(1.0)).otherwise(F.col("p75") - F.col("p25")))
 
 
-def stats_arrays(stats: DataFrame) -> tuple[list[float], list[float]]:
-    """Medians and scales in feature order (72 numbers each: fitted parameters, collected once)."""
+def stats_arrays(stats: DataFrame, features: list[str] = FEATURES) -> tuple[list[float], list[float]]:
+    """Medians and scales in feature order (one number per feature each: fitted parameters, collected once)."""
     rows = {r["feature"]: r for r in stats.collect()}
-    return [rows[n]["median"] for n in FEATURES], [rows[n]["scale"] for n in FEATURES]
+    return [rows[n]["median"] for n in features], [rows[n]["scale"] for n in features]
 
 
 def scaled(table: DataFrame, medians: list[float], scales: list[float]) -> DataFrame:
