@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterflow.llm.words import plain_bytes, split_words, text_slices, word_ngrams
 
@@ -97,52 +98,80 @@ def flat(column: pa.ChunkedArray) -> np.ndarray:
     return pa.concat_arrays([c.flatten() for c in column.chunks]).to_numpy() if column.num_chunks else np.zeros(0, np.int64)
 
 
-def repeated_runs(messages: pa.Table) -> pa.Table:
-    """All windows of one group of seeds: those owned by an earlier document, as runs per document."""
-    lengths = flat(messages["lengths"])
-    run_of = np.repeat(np.arange(len(lengths)), lengths)
-    doc = flat(messages["docs"])[run_of]
-    at = flat(messages["starts"])[run_of] + np.arange(len(run_of)) - (np.cumsum(lengths) - lengths)[run_of]
-    repeat = doc > first_owner(flat(messages["windows"]), doc)
-    _, docs, starts, sizes = runs(doc[repeat], at[repeat])
-    docs, starts, sizes = (np.concatenate(x) for x in ((docs, flat(messages["done_docs"])), (starts, flat(messages["done_starts"])), (sizes, flat(messages["done_lengths"]))))
-    order = np.argsort(docs, kind="stable")
-    docs = docs[order]
-    border = np.flatnonzero(np.append(True, np.diff(docs) != 0)) if len(docs) else np.zeros(0, np.int64)
-    cuts = np.append(border, len(docs))
-    return pa.table({"repeat_doc": pa.array(docs[border]), "starts": lists(starts[order], cuts, pa.int32()), "lengths": lists(sizes[order], cuts, pa.int32())})
+def block_of(doc: np.ndarray, blocks: int) -> np.ndarray:
+    """The block of documents that an id belongs to; ``block_column`` is the same for a column."""
+    return (doc ^ (doc >> 17)) % blocks
 
 
-def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
-    """Remove every word inside a run of ``window`` words that also occurs in a document with a smaller ``doc_id``.
+def block_column(doc: Column, blocks: int) -> Column:
+    return F.pmod(doc.bitwiseXOR(F.shiftright(doc, 17)), F.lit(blocks))
+
+
+def repeated_runs(blocks: int):
+    """All windows of one group of seeds: those owned by an earlier document, as runs, one row per block of documents."""
+
+    def of_messages(messages: pa.Table) -> pa.Table:
+        lengths = flat(messages["lengths"])
+        run_of = np.repeat(np.arange(len(lengths)), lengths)
+        doc = flat(messages["docs"])[run_of]
+        at = flat(messages["starts"])[run_of] + np.arange(len(run_of)) - (np.cumsum(lengths) - lengths)[run_of]
+        repeat = doc > first_owner(flat(messages["windows"]), doc)
+        _, *found = runs(doc[repeat], at[repeat])
+        docs, starts, sizes = (np.concatenate([x, flat(messages[name])]) for x, name in zip(found, ("done_docs", "done_starts", "done_lengths")))
+        block = block_of(docs, blocks)
+        order = np.argsort(block, kind="stable")
+        border = np.flatnonzero(np.append(True, np.diff(block[order]) != 0)) if len(order) else np.zeros(0, np.int64)
+        cuts = np.append(border, len(order))
+        columns = (lists(docs[order], cuts, pa.int64()), lists(starts[order], cuts, pa.int32()), lists(sizes[order], cuts, pa.int32()))
+        return pa.table([pa.array(block[order][border]), *columns], names=["block", "docs", "starts", "lengths"])
+
+    return of_messages
 
-    Adds ``kept_text`` (the remaining words, one space between them), ``n_words`` and ``n_removed``; columns of
-    these names are replaced. Repeats are judged on the texts as given, and repeats within one document stay.
-    NULL texts have no words. Documents with a NULL ``doc_id`` neither lose nor lend text; others must be unique.
-    """
-    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    found = texts.mapInArrow(windows_by_seed(window, 1 + size // GROUP_BYTES), MESSAGE).groupBy("part").applyInArrow(repeated_runs, "repeat_doc long, starts array<int>, lengths array<int>")
-    per_doc = found.groupBy("repeat_doc").agg(F.flatten(F.collect_list("starts")).alias("repeat_starts"), F.flatten(F.collect_list("lengths")).alias("repeat_lengths"))
 
-    @F.arrow_udf("struct<kept_text: string, n_words: long, n_removed: long>")
-    def without(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
+def without_repeats(window: int):
+    """Cut the repeated windows out of one block's documents."""
+
+    def of_block(docs: pa.Table, found: pa.Table) -> pa.Table:
+        doc, start, length = (flat(found[name]) for name in ("docs", "starts", "lengths"))
+        order = np.argsort(doc, kind="stable")
+        doc, start, length = doc[order], start[order], length[order]
+        ids = docs["doc_id"].to_pylist()
         kept, counts, removed = [], [], []
-        for text, start, length in zip(texts.cast(pa.large_binary()), starts, lengths):
+        for key, text in zip(ids, docs["text"].cast(pa.large_binary())):
             words = (text.as_py() or b"").split()
             counts.append(len(words))
-            if start.is_valid:
+            first, end = np.searchsorted(doc, [key, key + 1]) if key is not None else (0, 0)
+            if end > first:
                 change = np.zeros(len(words) + 1, np.int64)
-                begin = start.values.to_numpy()
-                np.add.at(change, begin, 1)
-                np.add.at(change, begin + length.values.to_numpy() + window - 1, -1)
-                stays = np.cumsum(change)[:-1] == 0
-                words = [w for w, s in zip(words, stays.tolist()) if s]
+                np.add.at(change, start[first:end], 1)
+                np.add.at(change, start[first:end] + length[first:end] + window - 1, -1)
+                words = [w for w, covered in zip(words, np.cumsum(change).tolist()) if not covered]
             removed.append(counts[-1] - len(words))
             kept.append(b" ".join(words))
-        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], ["kept_text", "n_words", "n_removed"])
+        added = {"kept_text": pa.array(kept, pa.binary()).cast(pa.string()), "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
+        for name, values in added.items():
+            docs = docs.append_column(name, values)
+        return docs.drop_columns("repeat_block")
+
+    return of_block
+
+
+def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
+    """Remove every word inside a run of ``window`` words that also occurs in a document with a smaller ``doc_id``.
 
-    joined = docs.join(per_doc, docs["doc_id"] == per_doc["repeat_doc"], "left")
-    result = without(F.col("text"), F.col("repeat_starts"), F.col("repeat_lengths"))
-    added = ("kept_text", "n_words", "n_removed")
-    return joined.select(*[docs[c] for c in docs.columns if c not in added], result.alias("repeat_result")).select("*", "repeat_result.*").drop("repeat_result")
+    Adds ``kept_text`` (the remaining words, one space between them), ``n_words`` and ``n_removed``; columns of
+    these names are replaced. Repeats are judged on the texts as given, and repeats within one document stay.
+    NULL texts have no words. Documents with a NULL ``doc_id`` neither lose nor lend text; others must be unique.
+    """
+    docs = docs.drop("kept_text", "n_words", "n_removed").withColumn("doc_id", F.col("doc_id").cast("long"))
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = 1 + size // GROUP_BYTES
+    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    found = (
+        texts.mapInArrow(windows_by_seed(window, parts), MESSAGE)
+        .groupBy("part")
+        .applyInArrow(repeated_runs(parts), "block long, docs array<long>, starts array<int>, lengths array<int>")
+    )
+    block = block_column(F.coalesce("doc_id", F.xxhash64("text")), parts)
+    schema = T.StructType([*docs.schema.fields, *T.StructType.fromDDL("kept_text string, n_words long, n_removed long").fields])
+    return docs.withColumn("repeat_block", block).groupBy("repeat_block").cogroup(found.groupBy("block")).applyInArrow(without_repeats(window), schema)
