@@ -22,7 +22,11 @@ from pyspark.sql import functions as F
 from meterflow.llm.words import mix, plain_bytes, split_words, text_slices
 from meterflow.session import new_output_dir
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
+MOST = 2**31 - 1  # pair counts are given up to here
+#: Bytes by which an owner tells its words and pairs apart. Owners get more as the corpus grows, not larger, so
+#: about one pair in 10 ** 8 is confused with another at any size.
+KEY_BYTES = (8, 6)
 START, END = np.uint64(1), np.uint64(2)  # stand before and after every text
 WORD, PAIR = 0, 1
 ADDED = 0.1  # count added to every word in the base score
@@ -31,8 +35,8 @@ LEVELS = 64
 CELLS = (len(CONTEXT_BUCKETS) + 1) * LEVELS * LEVELS
 ROUNDS = 60
 
-ASKED = "part long, block long, kind int, keys array<long>, counts array<int>"
-ANSWERED = "block long, part long, kind int, totals array<long>"
+ASKED = "part long, block long, kind int, keys binary, counts array<int>"
+ANSWERED = "block long, part long, kind int, words array<long>, pairs array<int>"
 SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, cells binary, deleted array<long>, vocabulary long, train_tokens long"
 
 
@@ -74,6 +78,18 @@ def list_column(values: np.ndarray, cuts: np.ndarray, kind: pa.DataType) -> pa.A
     return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, kind))
 
 
+def key_column(keys: np.ndarray, cuts: np.ndarray, width: int) -> pa.Array:
+    data = np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :])
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * width).astype(np.int32)), pa.py_buffer(data)])
+
+
+def read_keys(column: pa.ChunkedArray, width: int) -> np.ndarray:
+    data = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
+    keys = np.zeros((len(data), 8), np.uint8)
+    keys[:, 8 - width :] = data
+    return keys.reshape(-1).view("<u8")
+
+
 def ask_counts(parts: int):
     def ask(docs: pa.Table) -> pa.Table:
         row, at, sequence, pairs = block_grams(docs)
@@ -90,7 +106,7 @@ def ask_counts(parts: int):
                 pa.table(
                     {
                         "part": pa.array(np.arange(parts)), "block": pa.array(np.full(parts, docs["block"][0].as_py())), "kind": pa.array(np.full(parts, kind, np.int32)),
-                        "keys": list_column(unique.view(np.int64), cuts, pa.int64()), "counts": list_column(counts.astype(np.int32), cuts, pa.int32()),
+                        "keys": key_column(unique, cuts, KEY_BYTES[kind]), "counts": list_column(counts.astype(np.int32), cuts, pa.int32()),
                     }
                 ).filter(pa.array(np.diff(cuts) > 0))
             )
@@ -106,16 +122,20 @@ def add_counts(asked: pa.Table) -> pa.Table:
         some = asked.filter(pc.equal(asked["kind"], kind))
         if not len(some):
             continue
-        keys, counts = (np.concatenate([c.flatten().to_numpy() for c in some[name].chunks]) for name in ("keys", "counts"))
+        keys = read_keys(some["keys"], KEY_BYTES[kind])
+        counts = np.concatenate([c.flatten().to_numpy() for c in some["counts"].chunks])
         unique, place = np.unique(keys, return_inverse=True)
         totals = np.bincount(place, counts, len(unique)).astype(np.int64)
-        cuts = np.append(0, np.cumsum(pc.list_value_length(some["keys"]).to_numpy()))
-        answers.append(pa.table({"block": some["block"], "part": some["part"], "kind": some["kind"], "totals": list_column(totals[place], cuts, pa.int64())}))
+        cuts = np.append(0, np.cumsum(pc.list_value_length(some["counts"]).to_numpy()))
+        sent = some.select(["block", "part", "kind"])
+        words = list_column(totals[place], cuts, pa.int64()) if kind == WORD else pa.nulls(len(some), pa.list_(pa.int64()))
+        pairs = list_column(np.minimum(totals[place], MOST), cuts, pa.int32()) if kind == PAIR else pa.nulls(len(some), pa.list_(pa.int32()))
+        answers.append(sent.append_column("words", words).append_column("pairs", pairs))
         if kind == WORD:
-            words = totals[unique != int(START)]
-            sums = [[int((words > 0).sum()), int(words.sum())]]
-            answers.append(pa.table({"block": pa.array([-1]), "part": some["part"][:1], "kind": some["kind"][:1], "totals": pa.array(sums, pa.list_(pa.int64()))}))
-    return pa.concat_tables([a.cast(answers[0].schema) for a in (t.combine_chunks() for t in answers)])
+            known = totals[unique != int(START)]
+            sums = {"block": -1, "part": some["part"][0].as_py(), "kind": WORD, "words": [int((known > 0).sum()), int(known.sum())], "pairs": None}
+            answers.append(pa.Table.from_pylist([sums], answers[0].schema))
+    return pa.concat_tables(answers)
 
 
 def grid_cells(before: np.ndarray, pair: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -133,20 +153,21 @@ def text_cells(parts: int):
              ("deleted", pa.list_(pa.int64())), ("vocabulary", pa.int64()), ("train_tokens", pa.int64())]
         )
         if not len(docs):  # the sums of the parts' words belong to no block
-            sums = np.array(answers["totals"].to_pylist()).sum(0)
+            sums = np.array(answers["words"].to_pylist()).sum(0)
             return pa.Table.from_pylist([{"vocabulary": int(sums[0]), "train_tokens": int(sums[1])}], schema)
         row, at, sequence, pairs = block_grams(docs)
         counts = []
-        for kind, keys in ((WORD, sequence), (PAIR, pairs)):
+        for kind, name, keys in ((WORD, "words", sequence), (PAIR, "pairs", pairs)):
             some = answers.filter(pc.equal(answers["kind"], kind)).sort_by("part")
-            totals = np.concatenate([c.flatten().to_numpy() for c in some["totals"].chunks])
+            totals = np.concatenate([c.flatten().to_numpy() for c in some[name].chunks])
             counts.append(totals[by_owner(keys, parts)[1]])
         word, before, pair = counts[0][at], counts[0][at - 1], counts[1]
         train = ~docs["held_out"].to_numpy()
         size = len(docs)
         own = train[row]
         deleted = np.bincount(grid_cells(before[own] - 1, pair[own] - 1, word[own] - 1), minlength=CELLS)
-        found = grid_cells(before, pair, word).tobytes()
+        # A text's cells are summed up, so their order is free; sorted, they take less space.
+        found = np.sort(row << 16 | grid_cells(before, pair, word)).astype(np.uint16).tobytes()
         ends = (2 * np.cumsum(np.bincount(row, minlength=size))).tolist()
         return pa.table(
             {
@@ -192,7 +213,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     blocks = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), held_out.alias("held_out"), F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(parts)).alias("block"))
     answers = blocks.groupBy("block").applyInArrow(ask_counts(parts), ASKED).groupBy("part").applyInArrow(add_counts, ANSWERED)
     folder = new_output_dir(docs.sparkSession, "language-model")
-    blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(text_cells(parts), SCORED).write.parquet(folder)
+    blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(text_cells(parts), SCORED).write.option("compression", "zstd").parquet(folder)
     found = docs.sparkSession.read.schema(SCORED).parquet(folder)
 
     sums = found.agg(F.max("vocabulary"), F.max("train_tokens")).first()
