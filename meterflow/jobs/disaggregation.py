@@ -157,6 +157,9 @@ def _section_estimates(readings: DataFrame, meters: DataFrame) -> DataFrame:
     return _cross_estimate(rows, model, peak).select(*OUT_COLUMNS)
 
 
+STORED = "minute timestamp_ntz, mains_w float, estimate_w float, building long, meter int"
+
+
 def disaggregate_and_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the dishwasher over kept test-window sections and store estimates and mains as float,
     partitioned by building and meter, with the run metadata beside them."""
@@ -167,7 +170,7 @@ def disaggregate_and_store(spark: SparkSession, data_dir: str, out_dir: str | No
                         F.col("estimate_w").cast("float").alias("estimate_w"))
     stored.write.mode("append").partitionBy("building", "meter").parquet(f"{out_dir}/estimates")
     _kept_sections(readings, meters).write.mode("append").parquet(f"{out_dir}/metadata")
-    back = spark.read.parquet(f"{out_dir}/estimates")
+    back = spark.read.schema(STORED).parquet(f"{out_dir}/estimates")
     return back.select("building", "meter", "minute", F.col("mains_w").cast("double").alias("mains_w"),
                        F.col("estimate_w").cast("double").alias("estimate_w"))
 

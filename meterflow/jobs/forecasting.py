@@ -19,7 +19,7 @@ from meterflow.operators import features as feat
 from meterflow.operators.splits import chrono_split as chrono_split_rows
 from meterflow.operators.splits import expanding_folds as expanding_fold_rows
 from meterflow.operators.timeseries import daily_feature_base as daily_of_hourly
-from meterflow.session import new_output_dir
+from meterflow.session import checkpoint_root, new_output_dir
 
 SIZES = tr.QUICK
 OUT = ["home_id", "ts", "target_ts", "actual_kw", "predicted_kw"]
@@ -36,6 +36,7 @@ class Prepared:
         """``raw`` (home_id, ts, label_kw, split, test_fold, x) defaults to the hourly lag table."""
         if raw is None:
             raw = md.training_table(feat.lag_features(hourly(spark, data_dir)))
+        checkpoint_root(spark)
         raw = raw.checkpoint()
         self.stats = md.robust_stats(raw, features).checkpoint()
         self.medians, self.scales = md.stats_arrays(self.stats, features)

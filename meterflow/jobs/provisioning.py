@@ -13,7 +13,7 @@ from meterflow.plans.horizon import horizon_plan, with_committed_plan, with_rece
 from meterflow.plans.offline import explode_plan, static_capacity_k, with_dynamic_plan, with_static_plan
 from meterflow.plans.online import tune_gradient_step, with_gradient_plan
 from meterflow.plans.prices import DEFAULT_PRICES
-from meterflow.session import new_output_dir
+from meterflow.session import checkpoint_root, new_output_dir
 
 PERIOD = ["home_id", "period_start"]
 GROUP = ["home_id", "model", "period_start"]
@@ -193,6 +193,7 @@ def policy_regret(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out_dir = out_dir or new_output_dir(spark, "policy_regret")
     planned, plans = _policy_plans(spark, data_dir)
     long_demand_slots(planned).write.mode("errorifexists").parquet(f"{out_dir}/demand_slots")
+    checkpoint_root(spark)
     plans = plans.checkpoint()
     explode_plan(plans, PERIOD + ["policy"], "x").write.mode("errorifexists").parquet(f"{out_dir}/plans")
     optima = plans.groupBy(*PERIOD).agg(
@@ -233,6 +234,7 @@ def selector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The window cost table is checkpointed once and read by both selectors and the comparison.
     """
+    checkpoint_root(spark)
     costs = _window_costs(spark, data_dir).checkpoint()
     return selection.selector_comparison(costs, selection.vote_selection(costs), selection.weight_selection(costs))
 

@@ -73,12 +73,14 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
             F.regr_sxy(y, x).alias(f"sxy{k}"),
             F.regr_sxx(y, x).alias(f"sxx{k}"),
             F.regr_syy(y, x).alias(f"syy{k}"),
+            # Rounding can leave a constant column a tiny variance, so its range decides.
+            ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias(f"varies{k}"),
         ]
     one = df.agg(*aggs)
-    rows = ", ".join(f"'{a}', '{b}', n{k}, sxy{k}, sxx{k}, syy{k}" for k, (a, b) in enumerate(pairs))
-    long = one.select(F.expr(f"stack({len(pairs)}, {rows}) AS (col_a, col_b, pairs_n, sxy, sxx, syy)"))
+    rows = ", ".join(f"'{a}', '{b}', n{k}, sxy{k}, sxx{k}, syy{k}, varies{k}" for k, (a, b) in enumerate(pairs))
+    long = one.select(F.expr(f"stack({len(pairs)}, {rows}) AS (col_a, col_b, pairs_n, sxy, sxx, syy, varies)"))
     denom = F.sqrt(F.col("sxx") * F.col("syy"))
-    r = F.when((F.col("pairs_n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+    r = F.when((F.col("pairs_n") >= 2) & F.col("varies") & (F.col("sxx") > 0) & (F.col("syy") > 0),
                F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(F.col("sxy"), denom))))
     return long.select("col_a", "col_b", F.col("pairs_n").cast("long").alias("pairs_n"), r.alias("r"))
 

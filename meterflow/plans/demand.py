@@ -23,12 +23,12 @@ _ORIGIN_US = int((PERIOD_ORIGIN - dt.datetime(1970, 1, 1)).total_seconds()) * 1_
 
 
 def with_period_slot(df: DataFrame, ts: str) -> DataFrame:
-    """Add ``period_start`` and the 1-based ``slot`` of the period holding ``ts``."""
+    """Add ``period_start`` and the 1-based ``slot`` of the period holding ``ts``; rows before the first period go."""
     since = epoch_micros(ts) - F.lit(_ORIGIN_US)
     period = F.floor(since / F.lit(_PERIOD_US)).cast("long")
     slot = (F.floor((since - period * F.lit(_PERIOD_US)) / F.lit(_SLOT_US)) + 1).cast("int")
     start = F.timestamp_add("DAY", (period * PERIOD_DAYS).cast("int"), ntz_literal(PERIOD_ORIGIN))
-    return df.withColumn("period_start", start).withColumn("slot", slot)
+    return df.where(since >= 0).withColumn("period_start", start).withColumn("slot", slot)
 
 
 def demand_arrays(clean: DataFrame) -> DataFrame:

@@ -17,15 +17,18 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "meterflow",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "meterflow",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a SparkSession with the settings the library assumes.
 
-    Times are wall-clock ``TIMESTAMP_NTZ`` values, so the session time zone is pinned to UTC.
+    Master and shuffle partitions are those of ``spark-submit`` or the cluster unless given here. Times are wall-clock ``TIMESTAMP_NTZ`` values, so the session time zone is pinned to UTC.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -35,11 +38,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir`` when set. Only when it is unset (local runs and
-    tests) a folder under the session's warehouse directory is chosen and registered.
+    It is the cluster's ``spark.checkpoint.dir`` when set. When it is unset, a local session gets a folder under
+    its warehouse directory; on a cluster, where executors could not read that folder, this is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_meterflow_checkpoints"
