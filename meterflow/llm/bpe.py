@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 NO_RANK = np.int32(2**31 - 1)
 SHORT_WORD = 48  # bytes; longer words are merged one by one through a heap
-MEMORY_WORDS = 500_000
+MEMORY_WORDS = 250_000
 TEXTS_AT_ONCE = 256
 #: Characters that Python's split() takes for white space and the vocabulary does not.
 NOT_BLANK = "\x1c\x1d\x1e\x1f"

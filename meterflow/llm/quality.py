@@ -63,7 +63,7 @@ def fit_ftrl(texts: pa.Array, y: np.ndarray, passes: int = 2, rate: float = 0.5,
         cuts = np.searchsorted(row[order], np.arange(1, count))
         for slots, values in zip(np.split(slot[order], cuts), np.split(value[order], cuts)):
             unique, inverse = np.unique(slots, return_inverse=True)
-            examples.append((unique, np.bincount(inverse, values, len(unique))))
+            examples.append((unique.astype(np.int32), np.bincount(inverse, values, len(unique)).astype(np.float32)))
     size = (1 << BITS) + 1  # the last coordinate is the bias
     z, n = np.zeros(size), np.zeros(size)
 
