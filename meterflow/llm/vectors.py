@@ -55,6 +55,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, search: Search, score_
     stored = vectors.withColumn("shard", F.pmod(place, F.lit(shards))).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     asked = vectors.where(is_query).withColumn("block", F.pmod(place, F.lit(blocks))).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
 
+    # Both sides' keys must have one type, or equal keys would be sent to different partitions.
+    stored, asked = (side.withColumns({c: F.col(c).cast("long") for c in ("shard", "block")}) for side in (stored, asked))
+
     def search_group(stored: pa.Table, asked: pa.Table) -> pa.Table:
         if not len(stored) or not len(asked):
             found = (np.zeros(0, np.int64),) * 3

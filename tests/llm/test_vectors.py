@@ -1,8 +1,10 @@
 """Vector searches against brute force on small made-up vectors, odd rows included."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from meterflow.llm import vectors as shared
 from meterflow.llm.neighbours import approximate_neighbours
 from meterflow.llm.topk import exact_top_k
 
@@ -22,6 +24,12 @@ def best(scores, own, k):
     return [int(i) for i in order if i != own][:k]
 
 
+@pytest.fixture(autouse=True)
+def several_shards_and_blocks(monkeypatch):
+    monkeypatch.setattr(shared, "SHARD_ROWS", 400)
+    monkeypatch.setattr(shared, "BLOCK_ROWS", 12)
+
+
 def test_exact_top_k_equals_brute_force(spark):
     vectors, rows = made_up_vectors()
     whole = np.floor(256 * vectors.astype(float)).astype(np.int64)
