@@ -65,7 +65,7 @@ def fit_model(prep: Prepared, name: str, train: DataFrame | None = None, grams=N
         fit = getattr(lin, name)(grams if grams is not None else prep.grams)[0]
         return lambda df: lin.predict_linear(df, fit)
     if name == "kernel":
-        fit, rff, _ = lin.kernel(train)
+        fit, rff = lin.kernel(train)
         return lambda df: lin.predict_kernel(df, fit, rff)
     if name == "adaboost":
         model = tr.AdaBoostR2(rounds=SIZES.adaboost_rounds).fit(train)

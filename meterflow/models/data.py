@@ -23,23 +23,28 @@ def training_table(lag_rows: DataFrame, k: int = 10) -> DataFrame:
 def exact_quantiles(long: DataFrame, qs: list[float]) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics, per ``feature``.
 
-    ``long`` has (feature, value) rows, NULLs excluded. Values are ranked by a distributed sort
-    (range partitioning; per-partition counts give global offsets), and only the two order statistics
-    around each wanted rank are kept, so no feature's values are collected in one place.
+    ``long`` has (feature, value) rows, NULLs excluded. Equal values are counted first, so a frequent value is
+    one row. The distinct values are range-partitioned; running counts within a partition, shifted by the
+    counts of the partitions before it, give each value's ranks, so no feature is collected in one place.
     """
-    from meterflow.operators.splits import global_index
-
-    values = long.where(F.col("value").isNotNull())
-    indexed = global_index(values, [F.col("feature"), F.col("value")])
-    firsts = indexed.groupBy("feature").agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    ranked = indexed.join(firsts, "feature").withColumn("_rank", F.col("_idx") - F.col("_first"))
-    wanted = firsts.select("feature", "_n", F.explode(F.array(*[F.lit(q) for q in qs])).alias("q"))
-    wanted = wanted.withColumn("_h", (F.col("_n") - 1) * F.col("q")).withColumn(
-        "_lo", F.floor("_h")).withColumn("_hi", F.ceil("_h"))
-    lo = ranked.select("feature", F.col("_rank").alias("_lo"), F.col("value").alias("_vlo"))
-    hi = ranked.select("feature", F.col("_rank").alias("_hi"), F.col("value").alias("_vhi"))
-    got = wanted.join(lo, ["feature", "_lo"]).join(hi, ["feature", "_hi"])
-    return got.select("feature", "q", (F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))).alias("value"))
+    parts = int(long.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = long.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_c"))
+    # Written once: both uses below must see the same partitions.
+    ranged = counts.repartitionByRange(parts, "feature", "value").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    # At most one row per partition and feature boundary.
+    sums = ranged.groupBy("feature", "_pid").agg(F.sum("_c").alias("_s"))
+    feature = Window.partitionBy("feature")
+    offsets = sums.select("feature", "_pid", F.sum("_s").over(feature).alias("_n"),
+                          (F.sum("_s").over(feature.orderBy("_pid")) - F.col("_s")).alias("_off"))
+    running = F.sum("_c").over(Window.partitionBy("feature", "_pid").orderBy("value"))
+    ranked = ranged.join(F.broadcast(offsets), ["feature", "_pid"]).withColumn("_end", F.col("_off") + running)
+    wanted = ranked.withColumn("q", F.explode(F.array(*[F.lit(q) for q in qs]))).withColumn("_h", (F.col("_n") - 1) * F.col("q"))
+
+    def at(rank):
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_c")), F.col("value")))
+
+    got = wanted.groupBy("feature", "q", "_h").agg(at(F.floor("_h")).alias("_lo"), at(F.ceil("_h")).alias("_hi"))
+    return got.select("feature", "q", (F.col("_lo") + (F.col("_h") - F.floor("_h")) * (F.col("_hi") - F.col("_lo"))).alias("value"))
 
 
 def robust_stats(table: DataFrame, features: list[str] = FEATURES) -> DataFrame:

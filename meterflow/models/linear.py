@@ -33,10 +33,11 @@ def _blocks(table: DataFrame) -> DataFrame:
     )
 
 
-def gram_by_block(table: DataFrame, transform=None) -> dict[int, np.ndarray]:
+def gram_by_block(table: DataFrame, transform=None, weigh=None) -> dict[int, np.ndarray]:
     """``Z'Z`` per block with ``Z = [1, f(x), y]``; partial sums per partition, summed by Spark.
 
-    ``transform`` maps the (rows x 72) feature matrix to the model's design (default: identity).
+    ``transform`` maps the (rows x 72) feature matrix to the model's design (default: identity). ``weigh`` maps
+    design and labels to row weights and new labels (default: all 1, labels as they are).
     Only block x (d+2)^2 numbers leave the executors.
     """
 
@@ -47,21 +48,19 @@ def gram_by_block(table: DataFrame, transform=None) -> dict[int, np.ndarray]:
                 x = np.vstack(part["x"].to_numpy()).astype(float)
                 if transform is not None:
                     x = transform(x)
-                z = np.hstack([np.ones((x.shape[0], 1)), x, part["label_kw"].to_numpy(dtype=float)[:, None]])
-                g = z.T @ z
+                y = part["label_kw"].to_numpy(dtype=float)
+                weights, y = weigh(x, y) if weigh is not None else (np.ones(len(y)), y)
+                z = np.hstack([np.ones((x.shape[0], 1)), x, y[:, None]])
+                g = z.T @ (z * weights[:, None])
                 acc[int(block)] = acc.get(int(block), 0) + g
         for block, g in acc.items():
             flat = g.ravel()
             yield pd.DataFrame({"block": block, "cell": np.arange(flat.size), "value": flat})
 
     cells = _blocks(table).select("block", "x", "label_kw").mapInPandas(partial, _GRAM)
-    summed = cells.groupBy("block", "cell").agg(F.sum("value").alias("value")).collect()
-    sizes: dict[int, int] = {}
-    for r in summed:
-        sizes[r["block"]] = max(sizes.get(r["block"], 0), r["cell"] + 1)
-    grams = {b: np.zeros(n) for b, n in sizes.items()}
-    for r in summed:
-        grams[r["block"]][r["cell"]] = r["value"]
+    summed = cells.groupBy("block", "cell").agg(F.sum("value").alias("value")).orderBy("block", "cell").toArrow()
+    blocks, values = summed["block"].to_numpy(), summed["value"].to_numpy()
+    grams = {int(b): values[blocks == b] for b in np.unique(blocks)}
     return {b: g.reshape(int(round(np.sqrt(g.size))), -1) for b, g in grams.items()}
 
 
@@ -87,60 +86,40 @@ def fit_ridge(g: np.ndarray, alpha: float) -> LinearFit:
     return LinearFit(float(my - mx @ w), w)
 
 
-def fit_elastic_net(g: np.ndarray, alpha: float, l1_ratio: float, tol: float = 1e-7, max_iter: int = 5000,
-                    start: np.ndarray | None = None) -> LinearFit:
-    """Coordinate descent on the centred Gram matrix, keeping ``c - G w`` up to date per coordinate."""
+def fit_elastic_net(g: np.ndarray, alpha: float, l1_ratio: float, start: np.ndarray | None = None,
+                    tol: float = 1e-9) -> LinearFit:
+    """Exact minimum by feature-sign search (Lee et al., 2007) on the centred Gram matrix.
+
+    With the signs of the non-zero weights fixed the problem is a linear system. Its solution is approached up
+    to the best point where a sign changes; a zero weight joins when its gradient exceeds the penalty.
+    """
     n, mx, my, cxx, cxy, _ = _moments(g)
-    d = cxx.shape[0]
-    w = np.zeros(d) if start is None else start.copy()
     l1, l2 = n * alpha * l1_ratio, n * alpha * (1 - l1_ratio)
-    diag = np.diag(cxx).copy()
-    resid = cxy - cxx @ w
     scale = max(np.abs(cxy).max(), 1e-12)
-    for sweep in range(max_iter):
-        if sweep % 10 == 9:
-            exact = _active_set_solution(cxx, cxy, w, l1, l2, tol * scale)
-            if exact is not None:
-                w = exact
+    q = cxx + (l2 + 1e-10 * max(np.diag(cxx).max(), 1e-12)) * np.eye(len(cxy))
+    w = np.zeros(len(cxy)) if start is None else start.copy()
+    signs = np.sign(w)
+    for _ in range(50 * len(w)):
+        gradient = q @ w - cxy
+        if np.all(np.abs(gradient + l1 * signs)[signs != 0] <= tol * scale):
+            excess = np.where(signs == 0, np.abs(gradient) - l1, -np.inf)
+            j = int(excess.argmax())
+            if excess[j] <= tol * scale:
                 break
-        biggest = 0.0
-        for j in range(d):
-            if diag[j] <= 0:
-                continue
-            old = w[j]
-            rho = resid[j] + diag[j] * old
-            new = (rho - l1 if rho > l1 else rho + l1 if rho < -l1 else 0.0) / (diag[j] + l2)
-            if new != old:
-                resid -= cxx[:, j] * (new - old)
-                w[j] = new
-                biggest = max(biggest, abs(new - old) * diag[j])
-        if biggest <= tol * scale:
-            break
+            signs[j] = -np.sign(gradient[j])
+        active = np.flatnonzero(signs)
+        qa, ca, old = q[np.ix_(active, active)], cxy[active], w[active]
+        new = np.linalg.solve(qa, ca - l1 * signs[active])
+        crossing = np.flatnonzero(old * new < 0)
+        share = np.append(old[crossing] / (old[crossing] - new[crossing]), 1.0)
+        points = old + share[:, None] * (new - old)
+        points[np.arange(len(crossing)), crossing] = 0.0
+        cost = ((points @ qa) * points).sum(1) / 2 - points @ ca + l1 * np.abs(points).sum(1)
+        w[active] = points[cost.argmin()]
+        signs = np.sign(w)
     return LinearFit(float(my - mx @ w), w)
 
 
-def _active_set_solution(cxx, cxy, w, l1, l2, tol):
-    """Solve the optimality conditions on the current non-zero set and signs; None unless they hold."""
-    active = np.flatnonzero(w != 0)
-    if active.size == 0:
-        return None
-    signs = np.sign(w[active])
-    try:
-        wa = np.linalg.solve(cxx[np.ix_(active, active)] + l2 * np.eye(active.size), cxy[active] - l1 * signs)
-    except np.linalg.LinAlgError:
-        return None
-    if not np.all(np.sign(wa) == signs):
-        return None
-    cand = np.zeros_like(w)
-    cand[active] = wa
-    grad = cxy - cxx @ cand - l2 * cand
-    inactive = np.ones(w.size, dtype=bool)
-    inactive[active] = False
-    if np.all(np.abs(grad[inactive]) <= l1 + tol):
-        return cand
-    return None
-
-
 def sse(g: np.ndarray, fit: LinearFit) -> tuple[float, float]:
     """Sum of squared errors and row count of ``fit`` on the rows summarised by ``g``."""
     n = g[0, 0]
@@ -226,12 +205,28 @@ class RandomFeatures:
         return self.norm * np.cos(x @ self.omega + self.phase)
 
 
-def kernel(table: DataFrame, c: float = 20.0, n_features: int = 200, seed: int = 42):
-    """Kernel regression approximated by random features and a ridge penalty ``1/(2C)``."""
+def kernel(table: DataFrame, c: float = 20.0, band: float = 0.008, n_features: int = 200, seed: int = 42,
+           passes: int = 12):
+    """Kernel regression on random features: ``||w||^2/2 + c * sum(max(0, |error| - band))``.
+
+    Solved by reweighted least squares: in each pass a row outside the band pulls towards the band's edge with
+    weight ``c / distance``, and rows inside it do not count. Only Gram matrices leave the executors.
+    """
     rff = RandomFeatures(len(table.select("x").first()["x"]), n_features, seed=seed)
-    grams = gram_by_block(table, rff)
-    fit = fit_ridge(all_train(grams), 1.0 / (2.0 * c))
-    return fit, rff, grams
+    table = table.withColumn("test_fold", F.lit(None).cast("int"))  # one Gram matrix for all rows
+    fit = fit_ridge(all_train(gram_by_block(table, rff)), 1.0 / (2.0 * c))
+    for _ in range(passes):
+
+        def pull(design: np.ndarray, y: np.ndarray, fit=fit) -> tuple[np.ndarray, np.ndarray]:
+            error = y - fit.intercept - design @ fit.weights
+            outside = np.abs(error) - band
+            return np.where(outside > 0, c / np.maximum(outside, band), 0.0), y - band * np.sign(error)
+
+        gram = all_train(gram_by_block(table, rff, pull))
+        if gram[0, 0] <= 0:  # every row lies within the band
+            break
+        fit = fit_ridge(gram, 1.0)
+    return fit, rff
 
 
 def predict_linear(df: DataFrame, fit: LinearFit, out: str = "predicted_kw") -> DataFrame:

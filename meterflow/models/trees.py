@@ -1,6 +1,7 @@
 """Tree forecasters on MLlib: three boosted presets, randomised trees, bagged trees and AdaBoost.R2.
 
-Preset tree counts are long; jobs pass smaller counts through ``TreeSizes`` where runtime matters.
+``TreeSizes`` holds the ensembles' sizes. ``QUICK`` shortens all boosted models, which
+take several distributed passes per tree, and the randomised trees, whose many deep trees are slow to grow.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class TreeSizes:
-    """Ensemble sizes: the published presets, or smaller counts for quick runs."""
+    """Ensemble sizes; the defaults are the full presets. Depth 30 is MLlib's limit and means fully grown."""
 
     robust: int = 3000
     shallow: int = 5000
@@ -24,12 +25,13 @@ class TreeSizes:
     random_trees: int = 100
     bagged: int = 10
     adaboost_rounds: int = 50
-    max_depth_full: int = 30
+    random_depth: int = 30
+    bagged_depth: int = 30
 
 
 PRESETS = TreeSizes()
-QUICK = TreeSizes(robust=30, shallow=40, subsampled=30, random_trees=20, bagged=10, adaboost_rounds=15,
-                  max_depth_full=12)
+QUICK = TreeSizes(robust=30, shallow=40, subsampled=30, random_trees=20, random_depth=12,
+                  adaboost_rounds=15)
 
 
 def with_vector(df: DataFrame) -> DataFrame:
@@ -50,10 +52,10 @@ def estimator(name: str, sizes: TreeSizes = PRESETS):
                             featureSubsetStrategy="0.7", seed=27, **common)
     if name == "random_trees":
         return RandomForestRegressor(numTrees=sizes.random_trees, bootstrap=False, featureSubsetStrategy="onethird",
-                                     maxDepth=sizes.max_depth_full, seed=42, **common)
+                                     maxDepth=sizes.random_depth, seed=42, **common)
     if name == "bagged_trees":
         return RandomForestRegressor(numTrees=sizes.bagged, bootstrap=True, subsamplingRate=1.0,
-                                     featureSubsetStrategy="all", maxDepth=sizes.max_depth_full, seed=42, **common)
+                                     featureSubsetStrategy="all", maxDepth=sizes.bagged_depth, seed=42, **common)
     raise KeyError(name)
 
 
@@ -61,38 +63,36 @@ class AdaBoostR2:
     """AdaBoost.R2 (Drucker, 1997) with linear loss over depth-3 regression trees.
 
     Row weights are a column; each round fits a weighted tree, scores the training rows, and reweights
-    them with ``beta^(1 - e_i)``. The weighted training table is checkpointed each round so lineage
+    them with ``beta^(1 - e_i)``. The weighted training table is checkpointed every few rounds so lineage
     stays short. Prediction is the weighted median of the rounds' predictions, weights ``log(1/beta)``.
     """
 
-    def __init__(self, rounds: int = 50, depth: int = 3, learning_rate: float = 1.0, seed: int = 42):
+    def __init__(self, rounds: int = 50, depth: int = 3, learning_rate: float = 1.0, seed: int = 42,
+                 checkpoint_every: int = 5):
         self.rounds, self.depth, self.lr, self.seed = rounds, depth, learning_rate, seed
+        self.checkpoint_every = checkpoint_every
         self.models, self.alphas = [], []
 
     def fit(self, train: DataFrame) -> "AdaBoostR2":
-        n = train.count()
-        data = train.select("features", "label_kw").withColumn("_w", F.lit(1.0 / max(n, 1))).checkpoint()
+        data = train.select("features", "label_kw", F.lit(1.0).alias("_w"))
         for r in range(self.rounds):
             tree = DecisionTreeRegressor(featuresCol="features", labelCol="label_kw", weightCol="_w",
                                          maxDepth=self.depth, predictionCol="_p", seed=self.seed + r).fit(data)
             scored = tree.transform(data).withColumn("_err", F.abs(F.col("_p") - F.col("label_kw")))
-            stats = scored.agg(F.max("_err").alias("m"), F.sum("_w").alias("s")).collect()[0]
-            if not stats["m"]:
-                self.models.append(tree)
-                self.alphas.append(1.0)
-                break
-            scored = scored.withColumn("_e", F.col("_err") / F.lit(stats["m"]))
-            loss = scored.agg(F.sum(F.col("_w") * F.col("_e")).alias("l")).collect()[0]["l"] / stats["s"]
-            if loss >= 0.5:
-                if not self.models:
+            worst, weight, error = scored.agg(F.max("_err"), F.sum("_w"), F.sum(F.col("_w") * F.col("_err"))).first()
+            loss = error / worst / weight if worst else 0.0
+            if not worst or loss >= 0.5:
+                if not worst or not self.models:
                     self.models.append(tree)
                     self.alphas.append(1.0)
                 break
             beta = max(loss, 1e-12) / (1 - loss)
             self.models.append(tree)
             self.alphas.append(self.lr * math.log(1 / beta))
-            data = scored.select("features", "label_kw",
-                                 (F.col("_w") * F.pow(F.lit(beta), (1 - F.col("_e")) * self.lr)).alias("_w")).checkpoint()
+            change = F.pow(F.lit(beta), (1 - F.col("_err") / worst) * self.lr) / beta
+            data = scored.select("features", "label_kw", (F.col("_w") * change).alias("_w"))
+            if r % self.checkpoint_every == self.checkpoint_every - 1:
+                data = data.checkpoint()
         return self
 
     def transform(self, df: DataFrame, out: str = "predicted_kw") -> DataFrame:
