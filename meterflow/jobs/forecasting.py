@@ -1,33 +1,25 @@
 """Fleet forecasting jobs: one model per kind for all homes, next-hour load from 72 lag features.
 
 Rows: lag features of the dense hourly table; the last fifth of each home (in time) is test. Inputs are
-robust-scaled with train-row medians and quartile ranges. Tree ensembles run with ``QUICK`` sizes in
-these jobs (the published presets are ``trees.PRESETS``).
+robust-scaled with train-row medians and quartile ranges. ``trees`` sets the number of trees by model name
+(default: ``ensembles.PRESETS``).
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.jobs.features import hourly
 from meterflow.models import data as md
-from meterflow.models import linear as lin
-from meterflow.models import trees as tr
+from meterflow.models import ensembles as en
+from meterflow.models.fleet import MODELS, FleetModels, with_blocks
 from meterflow.operators import features as feat
 from meterflow.operators.splits import chrono_split as chrono_split_rows
 from meterflow.operators.splits import expanding_folds as expanding_fold_rows
 from meterflow.operators.timeseries import daily_feature_base as daily_of_hourly
 from meterflow.session import checkpoint_root, new_output_dir
 
-SIZES = tr.QUICK
-OUT = ["home_id", "ts", "target_ts", "actual_kw", "predicted_kw"]
-LINEAR = ["ridge", "lasso", "elastic_net"]
-TREES = ["boosted_robust", "boosted_shallow", "boosted_subsampled", "random_trees", "bagged_trees"]
-STACK_BASES = LINEAR + TREES + ["adaboost"]
-
-
 class Prepared:
     """The scaled training table of a data folder, persisted once for every model of a job."""
 
@@ -40,17 +32,7 @@ class Prepared:
         raw = raw.checkpoint()
         self.stats = md.robust_stats(raw, features).checkpoint()
         self.medians, self.scales = md.stats_arrays(self.stats, features)
-        self.table = tr.with_vector(md.scaled(raw, self.medians, self.scales)).checkpoint()
-        self._grams = None
-
-    @property
-    def grams(self):
-        if self._grams is None:
-            self._grams = lin.gram_by_block(self.table)
-        return self._grams
-
-    def rows(self, split: str) -> DataFrame:
-        return self.table.where(F.col("split") == split)
+        self.table = with_blocks(md.scaled(raw, self.medians, self.scales))
 
 
 def _output(pred: DataFrame) -> DataFrame:
@@ -58,25 +40,9 @@ def _output(pred: DataFrame) -> DataFrame:
                        F.col("label_kw").alias("actual_kw"), "predicted_kw")
 
 
-def fit_model(prep: Prepared, name: str, train: DataFrame | None = None, grams=None):
-    """A fitted model as a function DataFrame -> DataFrame adding ``predicted_kw``."""
-    train = prep.rows("train") if train is None else train
-    if name in LINEAR:
-        fit = getattr(lin, name)(grams if grams is not None else prep.grams)[0]
-        return lambda df: lin.predict_linear(df, fit)
-    if name == "kernel":
-        fit, rff = lin.kernel(train)
-        return lambda df: lin.predict_kernel(df, fit, rff)
-    if name == "adaboost":
-        model = tr.AdaBoostR2(rounds=SIZES.adaboost_rounds).fit(train)
-        return model.transform
-    model = tr.estimator(name, SIZES).fit(train)
-    return model.transform
-
-
-def _forecast(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    prep = Prepared(spark, data_dir)
-    return _output(fit_model(prep, name)(prep.rows("test")))
+def _forecast(spark: SparkSession, data_dir: str, name: str, trees: dict[str, int] | None = None) -> DataFrame:
+    models = FleetModels(Prepared(spark, data_dir).table, [name], folds=False, trees=trees)
+    return _output(models.predictions().where(F.col("split") == "test"))
 
 
 def ridge_forecast(spark, data_dir):
@@ -99,72 +65,40 @@ def kernel_forecast(spark, data_dir):
     return _forecast(spark, data_dir, "kernel")
 
 
-def boosted_trees_robust(spark, data_dir):
-    """Gradient-boosted trees with absolute loss, square-root feature share."""
-    return _forecast(spark, data_dir, "boosted_robust")
+def boosted_trees_robust(spark, data_dir, trees: dict[str, int] | None = None):
+    """Gradient-boosted trees with a loss robust to outliers, square-root feature share."""
+    return _forecast(spark, data_dir, "boosted_robust", trees)
 
 
-def boosted_trees_shallow(spark, data_dir):
+def boosted_trees_shallow(spark, data_dir, trees: dict[str, int] | None = None):
     """Many shallow boosted trees on row and feature subsamples."""
-    return _forecast(spark, data_dir, "boosted_shallow")
+    return _forecast(spark, data_dir, "boosted_shallow", trees)
 
 
-def boosted_trees_subsampled(spark, data_dir):
+def boosted_trees_subsampled(spark, data_dir, trees: dict[str, int] | None = None):
     """Depth-4 boosted trees on 70% row and feature samples."""
-    return _forecast(spark, data_dir, "boosted_subsampled")
+    return _forecast(spark, data_dir, "boosted_subsampled", trees)
 
 
-def adaboost_forecast(spark, data_dir):
+def adaboost_forecast(spark, data_dir, trees: dict[str, int] | None = None):
     """AdaBoost.R2 over depth-3 trees."""
-    return _forecast(spark, data_dir, "adaboost")
+    return _forecast(spark, data_dir, "adaboost", trees)
 
 
-def random_trees_forecast(spark, data_dir):
+def random_trees_forecast(spark, data_dir, trees: dict[str, int] | None = None):
     """Randomised trees grown on all rows, averaged."""
-    return _forecast(spark, data_dir, "random_trees")
+    return _forecast(spark, data_dir, "random_trees", trees)
 
 
-def bagged_trees_forecast(spark, data_dir):
+def bagged_trees_forecast(spark, data_dir, trees: dict[str, int] | None = None):
     """Fully grown trees on bootstrap samples, averaged."""
-    return _forecast(spark, data_dir, "bagged_trees")
-
-
-def _oof(prep: Prepared, bases: list[str]) -> DataFrame:
-    """Out-of-fold base predictions: each fold's test rows predicted by bases fitted on its train rows."""
-    rows = prep.rows("train")
-    parts = []
-    folds = [r["test_fold"] for r in rows.select("test_fold").where("test_fold IS NOT NULL").distinct().collect()]
-    for j in sorted(folds):
-        train = rows.where(F.col("test_fold").isNull() | (F.col("test_fold") < j))
-        grams = {b: g for b, g in prep.grams.items() if b == lin.LEADING or (0 <= b < j)}
-        test = rows.where(F.col("test_fold") == j)
-        for name in bases:
-            pred = fit_model(prep, name, train, grams)(test)
-            parts.append(pred.select("home_id", "ts", F.lit(name).alias("base"), "predicted_kw"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("home_id", "ts").pivot("base", bases).agg(F.first("predicted_kw"))
-
-
-def _with_meta_features(df: DataFrame, bases: list[str]) -> DataFrame:
-    from pyspark.ml.functions import array_to_vector
-    return df.withColumn("features", array_to_vector(F.concat(F.array(*[F.col(b) for b in bases]), F.col("x"))))
-
-
-def stacked_forecast(spark, data_dir, bases: list[str] | None = None):
-    """Bases' out-of-fold predictions plus the features feed a boosted meta-model; bases are refitted
+    return _forecast(spark, data_dir, "bagged_trees", trees)
+
+
+def stacked_forecast(spark, data_dir, trees: dict[str, int] | None = None):
+    """Nine models' out-of-fold predictions plus the features feed a boosted meta-model; the nine are refitted
     on all train rows to predict the test rows."""
-    bases = bases or STACK_BASES
-    prep = Prepared(spark, data_dir)
-    oof = _oof(prep, bases).checkpoint()
-    meta_train = _with_meta_features(prep.rows("train").drop("features").join(oof, ["home_id", "ts"]), bases)
-    meta = tr.estimator("boosted_subsampled", SIZES).fit(meta_train)
-    test = prep.rows("test")
-    for name in bases:
-        test = fit_model(prep, name)(test).withColumnRenamed("predicted_kw", name)
-    pred = meta.transform(_with_meta_features(test.drop("features"), bases))
-    return _output(pred)
+    return _forecast(spark, data_dir, "stack", trees)
 
 
 def robust_scaled_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -185,13 +119,12 @@ def robust_scale_approx(spark: SparkSession, data_dir: str, accuracy: int = 1000
     return q.select("feature", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impurity importance of each lag feature in the robust boosted-tree model, largest scaled to 100."""
-    prep = Prepared(spark, data_dir)
-    model = tr.estimator("boosted_robust", SIZES).fit(prep.rows("train"))
-    imp = model.featureImportances.toArray()
-    top = imp.max() if imp.size and imp.max() > 0 else 1.0
-    rows = [(name, float(v * 100.0 / top)) for name, v in zip(md.FEATURES, imp)]
+def feature_importance(spark: SparkSession, data_dir: str, trees: dict[str, int] | None = None) -> DataFrame:
+    """Error that splits on each lag feature remove in the robust boosted trees, largest scaled to 100."""
+    models = FleetModels(Prepared(spark, data_dir).table, ["boosted_robust"], folds=False, trees=trees)
+    found = en.importances(models.boosted[0], len(md.FEATURES))
+    top = found.max() or 1.0
+    rows = [(name, float(v * 100.0 / top)) for name, v in zip(md.FEATURES, found)]
     return spark.createDataFrame(rows, "feature string, importance double")
 
 
@@ -205,52 +138,33 @@ def top_features(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def forecast_day_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour of every home's last full day forecast one hour ahead with the fitted ridge model."""
-    prep = Prepared(spark, data_dir)
-    model = fit_model(prep, "ridge")
-    rows = prep.table.withColumn("_day", F.to_date("ts"))
+    models = FleetModels(Prepared(spark, data_dir).table, ["ridge"], folds=False)
+    rows = models.predictions(last_fit=True).withColumn("_day", F.to_date("ts"))
     full = rows.groupBy("home_id", "_day").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 24)
     last = full.groupBy("home_id").agg(F.max("_day").alias("_day"))
-    day_rows = rows.join(last, ["home_id", "_day"])
-    return _output(model(day_rows))
-
+    return _output(rows.join(last, ["home_id", "_day"]))
 
-def _fold_mae(prep: Prepared, name: str) -> list[float]:
-    rows = prep.rows("train")
-    maes = []
-    folds = sorted(r["test_fold"] for r in rows.select("test_fold").where("test_fold IS NOT NULL").distinct().collect())
-    for j in folds:
-        train = rows.where(F.col("test_fold").isNull() | (F.col("test_fold") < j))
-        grams = {b: g for b, g in prep.grams.items() if b == lin.LEADING or (0 <= b < j)}
-        pred = fit_model(prep, name, train, grams)(rows.where(F.col("test_fold") == j))
-        maes.append(pred.agg(F.avg(F.abs(F.col("predicted_kw") - F.col("label_kw")))).collect()[0][0])
-    return maes
 
+def _mean_error():
+    return F.avg(F.abs(F.col("predicted_kw") - F.col("label_kw")))
 
-CV_MODELS = ["ridge", "lasso", "elastic_net", "kernel", "boosted_robust", "boosted_shallow", "boosted_subsampled",
-             "adaboost", "random_trees", "bagged_trees"]
 
-
-def cross_validated_mae(spark: SparkSession, data_dir: str, models: list[str] | None = None) -> DataFrame:
+def cross_validated_mae(spark: SparkSession, data_dir: str, models: list[str] = MODELS,
+                        trees: dict[str, int] | None = None) -> DataFrame:
     """Mean and population spread of fold MAE over the ten expanding folds, per model."""
-    prep = Prepared(spark, data_dir)
-    rows = []
-    for name in models or CV_MODELS:
-        maes = [m for m in _fold_mae(prep, name) if m is not None]
-        rows.append((name, len(maes), float(np.mean(maes)) if maes else None, float(np.std(maes)) if maes else None))
-    return spark.createDataFrame(rows, "model string, folds int, mae_mean double, mae_std double")
+    fitted = FleetModels(Prepared(spark, data_dir).table, models, folds=True, trees=trees)
+    tested = fitted.predictions().where(F.col("block").between(0, 9))
+    maes = tested.groupBy("model", "block").agg(_mean_error().alias("_mae"))
+    return maes.groupBy("model").agg(F.count(F.lit(1)).cast("int").alias("folds"), F.avg("_mae").alias("mae_mean"),
+                                     F.stddev_pop("_mae").alias("mae_std"))
 
 
 SAME_DAY_FEATURES = ["temperature", "wind_speed", "humidity", "pressure_log", "cloud_cover", "wind_bearing",
                      "precip_intensity", "dew_point"]
 
 
-def _mae_rows(pred: DataFrame, model: str) -> DataFrame:
-    return pred.groupBy("split").agg(F.avg(F.abs(F.col("predicted_kw") - F.col("label_kw"))).alias("mae_kw")).select(
-        F.lit(model).alias("model"), "split", "mae_kw")
-
-
 def same_day_load_estimate(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           models: list[str] | None = None) -> DataFrame:
+                           models: list[str] = MODELS, trees: dict[str, int] | None = None) -> DataFrame:
     """Each day's mean load estimated from the same day's weather; models ranked on held-out days.
 
     Rows are daily feature rows with a load and all eight weather columns. The last fifth of each
@@ -270,17 +184,13 @@ def same_day_load_estimate(spark: SparkSession, data_dir: str, out_dir: str | No
         "home_id", "ts", F.col("load_kw").alias("label_kw"), "split", "test_fold",
         F.array(*[F.col(c) for c in SAME_DAY_FEATURES]).alias("x"))
     prep = Prepared(spark, data_dir, raw=raw, features=SAME_DAY_FEATURES)
-    scores = []
-    for name in models or CV_MODELS:
-        pred = fit_model(prep, name)(prep.table)
-        pred.where(F.col("split") == "test").select("home_id", F.col("ts").alias("day"), "label_kw", "predicted_kw") \
-            .write.mode("errorifexists").parquet(f"{out_dir}/test_predictions/model={name}")
-        scores.append(_mae_rows(pred, name))
+    found = FleetModels(prep.table, models, folds=False, trees=trees).predictions(last_fit=True)
+    found.where(F.col("split") == "test").select("home_id", F.col("ts").alias("day"), "label_kw", "predicted_kw", "model") \
+        .write.mode("errorifexists").partitionBy("model").parquet(f"{out_dir}/test_predictions")
     w = Window.partitionBy("home_id").orderBy("ts")
     base = prep.table.withColumn("predicted_kw", F.lag("label_kw", 2).over(w)).where(F.col("predicted_kw").isNotNull())
-    scores.append(_mae_rows(base, "baseline"))
-    board = scores[0]
-    for s in scores[1:]:
-        board = board.unionByName(s)
+    columns = ["model", "split", "label_kw", "predicted_kw"]
+    scored = found.select(columns).unionByName(base.withColumn("model", F.lit("baseline")).select(columns))
+    board = scored.groupBy("model", "split").agg(_mean_error().alias("mae_kw"))
     rank = Window.partitionBy("split").orderBy(F.col("mae_kw").asc_nulls_last(), "model")
     return board.withColumn("rank_no", F.row_number().over(rank).cast("int"))

@@ -37,7 +37,7 @@ def gram_by_block(table: DataFrame, transform=None, weigh=None) -> dict[int, np.
     """``Z'Z`` per block with ``Z = [1, f(x), y]``; partial sums per partition, summed by Spark.
 
     ``transform`` maps the (rows x 72) feature matrix to the model's design (default: identity). ``weigh`` maps
-    design and labels to row weights and new labels (default: all 1, labels as they are).
+    design, labels and block to row weights and new labels (default: all 1, labels as they are).
     Only block x (d+2)^2 numbers leave the executors.
     """
 
@@ -49,7 +49,7 @@ def gram_by_block(table: DataFrame, transform=None, weigh=None) -> dict[int, np.
                 if transform is not None:
                     x = transform(x)
                 y = part["label_kw"].to_numpy(dtype=float)
-                weights, y = weigh(x, y) if weigh is not None else (np.ones(len(y)), y)
+                weights, y = weigh(x, y, int(block)) if weigh is not None else (np.ones(len(y)), y)
                 z = np.hstack([np.ones((x.shape[0], 1)), x, y[:, None]])
                 g = z.T @ (z * weights[:, None])
                 acc[int(block)] = acc.get(int(block), 0) + g
@@ -205,28 +205,47 @@ class RandomFeatures:
         return self.norm * np.cos(x @ self.omega + self.phase)
 
 
-def kernel(table: DataFrame, c: float = 20.0, band: float = 0.008, n_features: int = 200, seed: int = 42,
-           passes: int = 12):
+def kernel(table: DataFrame, befores: list[int], c: float = 20.0, band: float = 0.008, n_features: int = 200,
+           seed: int = 42, passes: int = 12):
     """Kernel regression on random features: ``||w||^2/2 + c * sum(max(0, |error| - band))``.
 
+    One fit for each of ``befores``, learned from the rows with a smaller ``block``; a pass serves all fits.
     Solved by reweighted least squares: in each pass a row outside the band pulls towards the band's edge with
     weight ``c / distance``, and rows inside it do not count. Only Gram matrices leave the executors.
     """
     rff = RandomFeatures(len(table.select("x").first()["x"]), n_features, seed=seed)
-    table = table.withColumn("test_fold", F.lit(None).cast("int"))  # one Gram matrix for all rows
-    fit = fit_ridge(all_train(gram_by_block(table, rff)), 1.0 / (2.0 * c))
+    copies = F.explode(F.filter(F.array(*[F.lit(b) for b in befores]), lambda b: b > F.col("block")))
+    rows = table.select("x", "label_kw", F.lit("train").alias("split"), copies.alias("test_fold"))
+    fits = {b: fit_ridge(g, 1.0 / (2.0 * c)) for b, g in gram_by_block(rows, rff).items()}
     for _ in range(passes):
 
-        def pull(design: np.ndarray, y: np.ndarray, fit=fit) -> tuple[np.ndarray, np.ndarray]:
-            error = y - fit.intercept - design @ fit.weights
+        def pull(design: np.ndarray, y: np.ndarray, block: int, fits=dict(fits)) -> tuple[np.ndarray, np.ndarray]:
+            error = y - fits[block].intercept - design @ fits[block].weights
             outside = np.abs(error) - band
             return np.where(outside > 0, c / np.maximum(outside, band), 0.0), y - band * np.sign(error)
 
-        gram = all_train(gram_by_block(table, rff, pull))
-        if gram[0, 0] <= 0:  # every row lies within the band
-            break
-        fit = fit_ridge(gram, 1.0)
-    return fit, rff
+        for b, gram in gram_by_block(rows, rff, pull).items():
+            if gram[0, 0] > 0:  # else every row lies within the band
+                fits[b] = fit_ridge(gram, 1.0)
+    return fits, rff
+
+
+def linear_values(fits: dict[tuple[str, int], LinearFit], rff: RandomFeatures | None, fold, x):
+    """Each model's prediction (map by name) from its fit for the row's ``fold``."""
+
+    @pandas_udf("map<string,double>")
+    def values(fold: pd.Series, x: pd.Series) -> pd.Series:
+        plain, at = np.vstack(x.to_numpy()).astype(float), fold.to_numpy()
+        out = [{} for _ in at]
+        for (name, before), fit in fits.items():
+            rows = np.flatnonzero(at == before)
+            if len(rows):
+                design = rff(plain[rows]) if name == "kernel" else plain[rows]
+                for i, value in zip(rows, fit.intercept + design @ fit.weights):
+                    out[i][name] = float(value)
+        return pd.Series(out)
+
+    return values(fold, x)
 
 
 def predict_linear(df: DataFrame, fit: LinearFit, out: str = "predicted_kw") -> DataFrame:
@@ -234,14 +253,3 @@ def predict_linear(df: DataFrame, fit: LinearFit, out: str = "predicted_kw") ->
     w = F.array(*[F.lit(float(v)) for v in fit.weights])
     dot = F.aggregate(F.zip_with("x", w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
     return df.withColumn(out, F.lit(fit.intercept) + dot)
-
-
-def predict_kernel(df: DataFrame, fit: LinearFit, rff: RandomFeatures, out: str = "predicted_kw") -> DataFrame:
-    """Random-feature predictions in Arrow batches (a matrix product per batch)."""
-
-    @pandas_udf(DoubleType())
-    def pred(x: pd.Series) -> pd.Series:
-        m = np.vstack(x.to_numpy()).astype(float)
-        return pd.Series(fit.intercept + rff(m) @ fit.weights)
-
-    return df.withColumn(out, pred("x"))
