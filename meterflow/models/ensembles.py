@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field, replace
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -50,9 +51,9 @@ class Preset:
 # Full sizes of the boosted presets are 3000, 5000 and 4060 trees. These need up to four passes over the data per
 # tree, so jobs start from the sizes given here and take others as an argument.
 PRESETS = {p.name: p for p in [
-    Preset("boosted_robust", 50, 4, 0.03, "huber", feature_share=0.0, per_level=True, min_rows=20, seed=42),
-    Preset("boosted_shallow", 100, 2, 0.005, row_share=0.75, rows_kept=5, feature_share=0.2, merge=1, seed=7),
-    Preset("boosted_subsampled", 50, 4, 0.01, row_share=0.7, feature_share=0.7, penalty=5e-5, seed=27),
+    Preset("boosted_robust", 30, 4, 0.03, "huber", feature_share=0.0, per_level=True, min_rows=20, seed=42),
+    Preset("boosted_shallow", 60, 2, 0.005, row_share=0.75, rows_kept=5, feature_share=0.2, merge=1, seed=7),
+    Preset("boosted_subsampled", 30, 4, 0.01, row_share=0.7, feature_share=0.7, penalty=5e-5, seed=27),
     Preset("adaboost", 50, 3, loss="adaptive"),
     Preset("random_trees", 100, random_cuts=True),
     Preset("bagged_trees", 10, bootstrap=True),
@@ -255,8 +256,8 @@ def _one_level(chunks: DataFrame, every: list[Fit], width: int) -> None:
                 part = histogram(b[kept][:, fit.features(b.shape[1])], place[leaf[kept]], len(fit.open),
                                  weight[kept], target[kept], fit.preset.merge)
                 total[i] = total[i] + part if i in total else part
-        for i, value in total.items():
-            yield pd.DataFrame({"fit": [i], "sums": [value.tobytes()]})
+        for some in batched(total.items(), 50):
+            yield pd.DataFrame({"fit": [i for i, _ in some], "sums": [v.tobytes() for _, v in some]})
 
     def choose(key, rows):
         fit = fits[key[0]]
