@@ -2,8 +2,8 @@
 
 Pages of one host share a template. Each page's element tree, with like siblings folded into one, is aligned
 with those of the host's other pages by simple tree matching. Aligned nodes whose text never changes belong to
-the template; the region that holds most of the changing text is the article. What the region contains is
-then taken from each page in full, but for elements that HTML itself marks as menus, forms and the like.
+the template; the region that holds most of the changing text is the article. A page that marks its article or
+main element names its region itself. Elements that HTML marks as menus, forms and the like are left out.
 """
 
 from __future__ import annotations
@@ -188,24 +188,21 @@ def shape_tree(shape: tuple) -> tuple[Node, list[Node]]:
     return nodes[0], nodes
 
 
-def article_nodes(template: Node) -> list[Node]:
-    """The nodes of a host's template that hold article text.
+def below(node: Node) -> list[Node]:
+    return [node, *(x for c in node.children for x in below(c))]
 
-    Where pages mark their article or main element, those. Else the outermost element that holds most of the
-    changing text, without texts that are the same on all pages.
-    """
 
-    def below(node: Node) -> list[Node]:
-        return [node, *(x for c in node.children for x in below(c))]
+def changing_nodes(template: Node) -> list[Node]:
+    """The nodes of a host's template whose text is not the same on all pages."""
+    return [n for n in below(template) if n.low != n.high or n.pages < CONSTANT_PAGES]
+
 
-    everything = below(template)
-    marked = [x for node in everything if node.name in ("article", "main") for x in below(node)]
-    if any(n.chars for n in marked):
-        return marked
-    changing = [n for n in everything if n.low != n.high or n.pages < CONSTANT_PAGES]
+def article_nodes(template: Node) -> list[Node]:
+    """The changing nodes in the outermost element that holds most of a host's changing text."""
+    changing = changing_nodes(template)
     total = sum(n.chars for n in changing)
     region = template
-    for node in everything[1:]:
+    for node in below(template)[1:]:
         if node.children and sum(n.chars for n in below(node) if n in changing) > REGION_SHARE * total:
             region = node
             break
@@ -252,24 +249,37 @@ def host_template(parts: pd.DataFrame) -> pd.DataFrame:
 
 
 @lru_cache(maxsize=256)
-def read_template(packed: str) -> tuple[Node, frozenset[int]]:
+def read_template(packed: str) -> tuple[Node, frozenset[int], frozenset[int]]:
     template = Node(*json.loads(packed))
-    return template, frozenset(map(id, article_nodes(template)))
+    return template, frozenset(map(id, changing_nodes(template))), frozenset(map(id, article_nodes(template)))
 
 
 @lru_cache(maxsize=4096)
-def kept_nodes(packed: str, shape: tuple) -> frozenset[int]:
-    """Numbers of the nodes of a page of this shape that are aligned with article nodes of the template."""
-    template, article = read_template(packed)
+def page_nodes(packed: str, shape: tuple) -> tuple[frozenset[int], frozenset[int], frozenset[int]]:
+    """Numbers of the nodes of a page of this shape: those that change, those in the host's article region, and
+    those in the page's own article or main elements."""
+    template, changing, article = read_template(packed)
     root, nodes = shape_tree(shape)
     number = {id(n): k for k, n in enumerate(nodes)}
-    kept, pairs = set(), [(template, root)]
+    changes, region, pairs = set(), set(), [(template, root)]
     while pairs:
         one, two = pairs.pop()
+        if id(one) in changing:
+            changes.add(number[id(two)])
         if id(one) in article:
-            kept.add(number[id(two)])
+            region.add(number[id(two)])
         pairs += [(one.children[a], two.children[b]) for a, b in match_children(one, two) if a is not None and b is not None]
-    return frozenset(kept)
+    marked = {number[id(x)] for n in nodes if n.name in ("article", "main") for x in below(n)}
+    return frozenset(changes), frozenset(region), frozenset(marked)
+
+
+def main_blocks(page: Page, packed: str) -> list[str]:
+    """The page's text blocks that belong to its article."""
+    changes, region, marked = page_nodes(packed, page.shape())
+    own = [(node, text) for node, text in page.blocks if node in marked]
+    if own:  # an article that is the same on all pages is still one
+        return [text for node, text in own if node in changes] or [text for _, text in own]
+    return [text for node, text in page.blocks if node in region]
 
 
 def article_texts(pages: DataFrame) -> DataFrame:
@@ -288,8 +298,7 @@ def article_texts(pages: DataFrame) -> DataFrame:
         texts = []
         for source, packed in zip(html.to_pylist(), template.to_pylist()):
             page = Page(source or "")
-            kept = kept_nodes(packed, page.shape()) if packed and page.blocks else ()
-            texts.append("\n\n".join(text for node, text in page.blocks if node in kept))
+            texts.append("\n\n".join(main_blocks(page, packed)) if packed and page.blocks else "")
         return pa.array(texts, pa.string())
 
     joined = pages.join(templates, host_of(pages["url"]) == templates["template_host"], "left")
