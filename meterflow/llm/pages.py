@@ -44,8 +44,9 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Siblings of these kinds are one node of the tree: a page has more or fewer of them as its text is long.
 FOLDED = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre figure figcaption hr".split())
-CONSTANT_PAGES = 3  # a text counts as constant if at least so many pages have it and none has another
+CONSTANT_PAGES = 3  # a text counts as constant if at least so many different pages have it and none has another
 REGION_SHARE = 0.7  # of the changing text; the region that holds it is the article
+WHOLE = 10_000  # a node's part of its page's text is counted in units of one in so many
 
 
 class Page:
@@ -121,20 +122,32 @@ def is_marked(attributes: str) -> bool:
 
 
 class Node:
-    """A node of a host's template: what its text was like on the pages that have it."""
+    """A node of a host's template: what its text was like on the pages that have it.
 
-    def __init__(self, name: str, pages: int = 0, chars: int = 0, low: int = 2**63, high: int = -1, children=()):
-        self.name, self.pages, self.chars, self.low, self.high = name, pages, chars, low, high
+    ``pages`` counts those with text in it, ``parts`` adds up its part of each one's text. ``different`` has the
+    smallest hashes of whole pages, as many as it takes to tell different pages from copies of one.
+    """
+
+    def __init__(self, name: str, pages: int = 0, parts: int = 0, low: int = 2**63, high: int = -1, different=(), children=()):
+        self.name, self.pages, self.parts, self.low, self.high, self.different = name, pages, parts, low, high, different
         self.children = [Node(*c) for c in children]
 
     def packed(self) -> list:
-        return [self.name, self.pages, self.chars, self.low, self.high, [c.packed() for c in self.children]]
+        return [self.name, self.pages, self.parts, self.low, self.high, self.different, [c.packed() for c in self.children]]
+
+    def add(self, pages: int, parts: int, low: int, high: int, different) -> None:
+        self.pages += pages
+        self.parts += parts
+        self.low, self.high = min(self.low, low), max(self.high, high)
+        self.different = sorted({*self.different, *different})[:CONSTANT_PAGES]
+
+    def changes(self) -> bool:
+        """Whether its text is not known to be the same on all pages."""
+        return self.low != self.high or len(self.different) < CONSTANT_PAGES
 
     def absorb(self, other: Node) -> None:
         """Add another tree of the same host: paired nodes become one, the others are put in at their place."""
-        self.pages += other.pages
-        self.chars += other.chars
-        self.low, self.high = min(self.low, other.low), max(self.high, other.high)
+        self.add(other.pages, other.parts, other.low, other.high, other.different)
         merged = []
         for mine, theirs in match_children(self, other):
             if mine is None:
@@ -192,21 +205,16 @@ def below(node: Node) -> list[Node]:
     return [node, *(x for c in node.children for x in below(c))]
 
 
-def changing_nodes(template: Node) -> list[Node]:
-    """The nodes of a host's template whose text is not the same on all pages."""
-    return [n for n in below(template) if n.low != n.high or n.pages < CONSTANT_PAGES]
-
+def article_region(root: Node, weights: dict[int, float]) -> Node:
+    """The outermost element inside a page that holds most of the changing text, else the whole page.
 
-def article_nodes(template: Node) -> list[Node]:
-    """The changing nodes in the outermost element that holds most of a host's changing text."""
-    changing = changing_nodes(template)
-    total = sum(n.chars for n in changing)
-    region = template
-    for node in below(template)[1:]:
-        if node.children and sum(n.chars for n in below(node) if n in changing) > REGION_SHARE * total:
-            region = node
-            break
-    return [n for n in below(region) if n in changing]
+    ``weights`` has the usual part of a page's text for each changing node.
+    """
+    total = sum(weights.values())
+    for node in below(root)[1:]:
+        if node.children and sum(weights.get(id(n), 0) for n in below(node)) > REGION_SHARE * total:
+            return node
+    return root
 
 
 def host_of(url: Column) -> Column:
@@ -225,11 +233,12 @@ def batch_templates(batches):
             texts = defaultdict(list)
             for node, text in page.blocks:
                 texts[node].append(text)
-            for node, found in texts.items():
-                joined = "\n".join(found)
-                mark = xxhash.xxh64_intdigest(joined.encode("utf-8", "replace")) >> 1
-                n = shapes[key][1][node]
-                n.pages, n.chars, n.low, n.high = n.pages + 1, n.chars + len(joined), min(n.low, mark), max(n.high, mark)
+            joined = {node: "\n".join(found) for node, found in texts.items()}
+            marks = {node: xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) >> 1 for node, text in joined.items()}
+            whole = xxhash.xxh64_intdigest(repr(sorted(marks.values()))) >> 1
+            size = sum(map(len, joined.values()))
+            for node, text in joined.items():
+                shapes[key][1][node].add(1, len(text) * WHOLE // size, marks[node], marks[node], [whole])
         templates: dict[str, Node] = {}
         for (host, _), (tree, _) in shapes.items():
             if host in templates:
@@ -249,28 +258,26 @@ def host_template(parts: pd.DataFrame) -> pd.DataFrame:
 
 
 @lru_cache(maxsize=256)
-def read_template(packed: str) -> tuple[Node, frozenset[int], frozenset[int]]:
-    template = Node(*json.loads(packed))
-    return template, frozenset(map(id, changing_nodes(template))), frozenset(map(id, article_nodes(template)))
+def read_template(packed: str) -> Node:
+    return Node(*json.loads(packed))
 
 
 @lru_cache(maxsize=4096)
 def page_nodes(packed: str, shape: tuple) -> tuple[frozenset[int], frozenset[int], frozenset[int]]:
-    """Numbers of the nodes of a page of this shape: those that change, those in the host's article region, and
-    those in the page's own article or main elements."""
-    template, changing, article = read_template(packed)
+    """Numbers of the nodes of a page of this shape: those that change, those in the article region of such pages,
+    and those in their own article or main elements."""
     root, nodes = shape_tree(shape)
     number = {id(n): k for k, n in enumerate(nodes)}
-    changes, region, pairs = set(), set(), [(template, root)]
+    weights, pairs = {}, [(read_template(packed), root)]
     while pairs:
         one, two = pairs.pop()
-        if id(one) in changing:
-            changes.add(number[id(two)])
-        if id(one) in article:
-            region.add(number[id(two)])
+        if one.changes():
+            weights[id(two)] = one.parts / max(one.pages, 1)
         pairs += [(one.children[a], two.children[b]) for a, b in match_children(one, two) if a is not None and b is not None]
-    marked = {number[id(x)] for n in nodes if n.name in ("article", "main") for x in below(n)}
-    return frozenset(changes), frozenset(region), frozenset(marked)
+    changes = frozenset(number[n] for n in weights)
+    region = frozenset(number[id(n)] for n in below(article_region(root, weights)))
+    marked = frozenset(number[id(x)] for n in nodes if n.name in ("article", "main") for x in below(n))
+    return changes, region, marked
 
 
 def main_blocks(page: Page, packed: str) -> list[str]:
@@ -279,7 +286,11 @@ def main_blocks(page: Page, packed: str) -> list[str]:
     own = [(node, text) for node, text in page.blocks if node in marked]
     if own:  # an article that is the same on all pages is still one
         return [text for node, text in own if node in changes] or [text for _, text in own]
-    return [text for node, text in page.blocks if node in region]
+    changing = [(node, text) for node, text in page.blocks if node in changes]
+    inside = [text for node, text in changing if node in region]
+    if 2 * sum(map(len, inside)) < sum(len(text) for _, text in changing):  # this page has its text elsewhere
+        return [text for _, text in changing]
+    return inside
 
 
 def article_texts(pages: DataFrame) -> DataFrame:
