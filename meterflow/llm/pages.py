@@ -3,7 +3,8 @@
 Pages of one host share a template. Each page's element tree, with like siblings folded into one, is aligned
 with those of the host's other pages by simple tree matching. Aligned nodes whose text never changes belong to
 the template; the region that holds most of the changing text is the article. A page that marks its article or
-main element names its region itself. Elements that HTML marks as menus, forms and the like are left out.
+main element names its region itself. Elements that HTML marks as menus, forms and the like are left out, unless
+the article stands in them.
 """
 
 from __future__ import annotations
@@ -26,12 +27,18 @@ from meterflow.session import new_output_dir
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold article text.
-ASIDE = frozenset("nav aside footer form button select option textarea input label iframe svg noscript template dialog menu head title object canvas".split())
-#: Words in a class, id or role that mark menus, notices, adverts and readers' comments.
+ASIDE = frozenset("nav footer button select option textarea input label iframe svg noscript template dialog menu head title object canvas".split())
+#: Elements that hold no article text unless the article as a whole stands in them.
+AROUND = frozenset("aside form header".split())
+#: Class names, ids and roles of readers' comments.
+COMMENTS = frozenset("comment comments commentlist comment-list comment-body comments-area comments-section disqus disqus-thread replies reply respond".split())
+#: Class names, ids and roles of menus, notices and adverts; like AROUND, they can also be those of a page's frame.
 MARKS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist contentinfo cookie cookies consent disclaimer "
-    "disqus footer header login menu modal nav navbar navigation newsletter notice notices notification pagination popup promo promotion related replies reply respond search "
-    "share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget widgets".split()
+    "ad ads advert adverts advertisement advertising ad-banner ad-container ad-slot ad-unit ad-wrapper banner breadcrumb breadcrumbs complementary contentinfo "
+    "cookie cookies cookie-banner cookie-consent cookie-notice consent disclaimer footer page-footer site-footer header page-header site-header login menu main-menu nav-menu "
+    "modal nav navbar navigation main-nav main-navigation site-nav site-navigation newsletter newsletter-signup notice notices notification pagination popup promo promotion "
+    "related related-articles related-posts search search-form share share-buttons sharing sidebar signup skip skip-link social social-links social-share "
+    "sponsor sponsored subscribe toolbar widget widgets widget-area".split()
 )
 #: An open element of the first kind ends where one of the second begins.
 ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -46,6 +53,7 @@ ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 FOLDED = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre figure figcaption hr".split())
 CONSTANT_PAGES = 3  # a text counts as constant if at least so many different pages have it and none has another
 REGION_SHARE = 0.7  # of the changing text; the region that holds it is the article
+FRAME_SHARE = 0.7  # of a page's text; an element with more can be a frame around the article
 WHOLE = 10_000  # a node's part of its page's text is counted in units of one in so many
 
 
@@ -55,6 +63,7 @@ class Page:
     def __init__(self, html: str):
         self.labels, self.parents, self.blocks = ["html"], [-1], []
         folded: dict[tuple[int, str], int] = {}
+        doubtful: set[int] = set()  # nodes that hold no article text unless they are a frame around the article
         open_tags, open_nodes, outside = ["html"], [0], 0  # outside: depth of the open element that holds no article text
         text: list[str] = []
 
@@ -93,9 +102,14 @@ class Page:
                 continue
             parent = open_nodes[-1]
             if not outside:
-                header = tag == "header" and not {"article", "main"}.intersection(open_tags)
-                if header or tag in ASIDE or is_marked(found[4]):
+                names = names_of(found[4])
+                if tag in ASIDE or not COMMENTS.isdisjoint(names):
                     outside = len(open_tags)
+                elif not MARKS.isdisjoint(names) or tag in AROUND and not (tag == "header" and {"article", "main"}.intersection(open_tags)):
+                    parent = len(self.labels)
+                    doubtful.add(parent)
+                    self.labels.append(tag)
+                    self.parents.append(open_nodes[-1])
                 else:
                     node = folded.get((parent, tag))
                     if node is None:
@@ -109,16 +123,50 @@ class Page:
             open_nodes.append(parent)
         text.append(html[done:])
         end_block()
+        if doubtful:
+            self.drop(doubtful)
+
+    def drop(self, doubtful: set[int]) -> None:
+        """Leave out these elements, but for those that the article stands in.
+
+        That is one with the page's only article or main element, or with most of its text, unless the page has
+        its heading elsewhere.
+        """
+        size = len(self.labels)
+        chars, articles, headings = [0] * size, [0] * size, [0] * size
+        for node, text in self.blocks:
+            chars[node] += len(text)
+        in_article, in_doubt, heading_elsewhere = [False] * size, [False] * size, False
+        for node, (label, parent) in enumerate(zip(self.labels, self.parents)):
+            article = label in ("article", "main")
+            in_article[node] = article or parent >= 0 and in_article[parent]
+            in_doubt[node] = node in doubtful or parent >= 0 and in_doubt[parent]
+            articles[node] = int(article and not in_article[parent])
+            headings[node] = int(article or label == "h1")
+            heading_elsewhere |= headings[node] > 0 and not in_doubt[node]
+        own = articles.copy()
+        for node in range(size - 1, 0, -1):
+            for sums in (chars, articles, headings):
+                sums[self.parents[node]] += sums[node]
+
+        kept = {0: 0}
+        for node in range(1, size):
+            around = articles[node] - own[node] == articles[0] == 1 or chars[node] > FRAME_SHARE * chars[0] and (headings[node] or not heading_elsewhere)
+            if self.parents[node] in kept and (node not in doubtful or around):
+                kept[node] = len(kept)
+        self.labels = [self.labels[node] for node in kept]
+        self.parents = [-1, *(kept[self.parents[node]] for node in kept if node)]
+        self.blocks = [(kept[node], text) for node, text in self.blocks if node in kept]
 
     def shape(self) -> tuple:
         return (*self.labels, *self.parents)
 
 
-def is_marked(attributes: str) -> bool:
-    """Whether an element's class, id or role marks it as no part of an article."""
-    return bool(attributes.strip()) and any(
-        MARKS.intersection(re.split(r"[^a-z]+", "".join(value).lower())) for _, *value in ATTRIBUTE.findall(attributes)
-    )
+def names_of(attributes: str) -> set[str]:
+    """An element's class names, id and role, in lower case and with hyphens between words."""
+    if not attributes.strip():
+        return set()
+    return {name for _, *value in ATTRIBUTE.findall(attributes) for name in "".join(value).lower().replace("_", "-").split()}
 
 
 class Node:
