@@ -7,8 +7,8 @@ the counts that the rest of the corpus has.
 
 Texts are worked on in blocks of bounded size. Each block asks once for every distinct n-gram it has; the
 n-grams' owners add up the counts of all blocks and send the sums back. So no task holds the counts of the whole
-corpus, and a frequent n-gram costs one entry per block. Counts enter the model on a logarithmic grid of half
-powers of two; each token is then one of 2 ** 15 cells, and a text's score a sum over its cells.
+corpus, and a frequent n-gram costs one entry per block. To learn the weights, tokens are counted on a logarithmic
+grid of half powers of two; each token is then scored from its exact counts.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ ROUNDS = 60
 
 ASKED = "part long, block long, kind int, keys binary, counts array<int>"
 ANSWERED = "block long, part long, kind int, words array<long>, pairs array<int>"
-SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, cells binary, deleted array<long>, vocabulary long, train_tokens long"
+SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, words array<long>, pairs array<int>, deleted array<long>, vocabulary long, train_tokens long"
 
 
 def block_grams(docs: pa.Table):
@@ -146,11 +146,11 @@ def grid_cells(before: np.ndarray, pair: np.ndarray, word: np.ndarray) -> np.nda
     return ((bucket * LEVELS + np.minimum(share, LEVELS - 1)) * LEVELS + np.minimum(level, LEVELS - 1)).astype(np.uint16)
 
 
-def text_cells(parts: int):
-    def cells(docs: pa.Table, answers: pa.Table) -> pa.Table:
+def text_counts(parts: int):
+    def counts_of(docs: pa.Table, answers: pa.Table) -> pa.Table:
         schema = pa.schema(
-            [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("log_counts", pa.float64()), ("cells", pa.binary()),
-             ("deleted", pa.list_(pa.int64())), ("vocabulary", pa.int64()), ("train_tokens", pa.int64())]
+            [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("log_counts", pa.float64()), ("words", pa.list_(pa.int64())),
+             ("pairs", pa.list_(pa.int32())), ("deleted", pa.list_(pa.int64())), ("vocabulary", pa.int64()), ("train_tokens", pa.int64())]
         )
         if not len(docs):  # the sums of the parts' words belong to no block
             sums = np.array(answers["words"].to_pylist()).sum(0)
@@ -166,25 +166,23 @@ def text_cells(parts: int):
         size = len(docs)
         own = train[row]
         deleted = np.bincount(grid_cells(before[own] - 1, pair[own] - 1, word[own] - 1), minlength=CELLS)
-        # A text's cells are summed up, so their order is free; sorted, they take less space.
-        found = np.sort(row << 16 | grid_cells(before, pair, word)).astype(np.uint16).tobytes()
-        ends = (2 * np.cumsum(np.bincount(row, minlength=size))).tolist()
+        ends = np.append(0, np.cumsum(np.bincount(row, minlength=size)))
         return pa.table(
             {
                 "doc_id": docs["doc_id"], "held_out": docs["held_out"],
                 "n_tokens": pa.array(np.bincount(row, minlength=size)), "n_known": pa.array(np.bincount(row, word > 0, size).astype(np.int64)),
                 "log_counts": pa.array(np.bincount(row, np.log10(word + ADDED), size)),
-                "cells": pa.array([found[a:b] for a, b in zip([0, *ends], ends)], pa.binary()),
+                "words": list_column(counts[0], ends + np.arange(size + 1), pa.int64()), "pairs": list_column(pair, ends, pa.int32()),
                 "deleted": pa.array([deleted, *[None] * (size - 1)], pa.list_(pa.int64())),
                 "vocabulary": pa.nulls(size, pa.int64()), "train_tokens": pa.nulls(size, pa.int64()),
             }
         ).cast(schema)
 
-    return cells
+    return counts_of
 
 
 def fit_weights(deleted: np.ndarray, vocabulary: int, tokens: int) -> np.ndarray:
-    """log10 of the mixed probability of each cell, after expectation-maximisation over the deleted counts."""
+    """How much each of the three estimates counts after a word of each bucket, by expectation-maximisation over the deleted counts."""
     cell = np.arange(CELLS)
     level, share, bucket = cell % LEVELS, cell // LEVELS % LEVELS, cell // LEVELS**2
     estimates = np.stack(
@@ -198,7 +196,15 @@ def fit_weights(deleted: np.ndarray, vocabulary: int, tokens: int) -> np.ndarray
         totals = np.stack([np.bincount(bucket, parts[:, k], len(weights)) for k in range(3)], axis=1) + [1e-3, 1e-3, 1]
         totals[0, 0] = 0
         weights = totals / totals.sum(1, keepdims=True)
-    return np.log10((estimates * weights[bucket]).sum(1))
+    return weights
+
+
+def text_score(words: np.ndarray, pairs: np.ndarray, weights: np.ndarray, vocabulary: int, tokens: int) -> float:
+    """log10 of a text's mixed probability, from the counts of its start and words and of each with the one before."""
+    before = words[:-1]
+    weight = weights[np.searchsorted(CONTEXT_BUCKETS, before, side="right")]
+    chance = weight[:, 0] * pairs / np.maximum(before, 1) + weight[:, 1] * words[1:] / max(tokens, 1) + weight[:, 2] / (vocabulary + 1)
+    return float(np.log10(chance).sum())
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -213,7 +219,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     blocks = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), held_out.alias("held_out"), F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(parts)).alias("block"))
     answers = blocks.groupBy("block").applyInArrow(ask_counts(parts), ASKED).groupBy("part").applyInArrow(add_counts, ANSWERED)
     folder = new_output_dir(docs.sparkSession, "language-model")
-    blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(text_cells(parts), SCORED).write.option("compression", "zstd").parquet(folder)
+    blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(text_counts(parts), SCORED).write.option("compression", "zstd").parquet(folder)
     found = docs.sparkSession.read.schema(SCORED).parquet(folder)
 
     sums = found.agg(F.max("vocabulary"), F.max("train_tokens")).first()
@@ -221,13 +227,13 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     deleted = np.zeros(CELLS)
     for cell, count in found.select(F.posexplode("deleted")).where("col > 0").groupBy("pos").agg(F.sum("col")).collect():
         deleted[cell] = count
-    table = fit_weights(deleted, vocabulary, tokens)
+    weights = fit_weights(deleted, vocabulary, tokens)
 
     @F.arrow_udf("double")
-    def score(cells: pa.Array) -> pa.Array:
-        return pa.array([float(table[np.frombuffer(c.as_py(), np.uint16)].sum()) for c in cells], pa.float64())
+    def score(words: pa.Array, pairs: pa.Array) -> pa.Array:
+        return pa.array([text_score(w.values.to_numpy(), p.values.to_numpy(), weights, vocabulary, tokens) for w, p in zip(words, pairs)], pa.float64())
 
     base = F.col("log_counts") - F.col("n_tokens") * F.lit(float(np.log10(tokens + ADDED * (vocabulary + 1))))
     return found.where("n_tokens IS NOT NULL").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), score("cells").alias("score")
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), score("words", "pairs").alias("score")
     )
