@@ -1,11 +1,10 @@
 """Substring deduplication: passages that an earlier document already has are removed word by word.
 
-Seed and extend. Of the short word runs in every window of ``window`` words, the one with the smallest hash is
-its seed, so equal windows of any two documents have equal seeds and meet in one group. There each seed is
-extended both ways to every window around it, and windows that an earlier document has too are marked;
-together they cover the maximal repeats of at least ``window`` words.
-
-A window is compared by a 64-bit hash, so among n different windows about n * n / 2 ** 65 are confused.
+Windows are matched by a 64-bit hash of all their words, so among n different windows about n * n / 2 ** 65 are
+confused. Of the short word runs in a window, the one with the smallest hash is its seed. The seed decides in which
+group the window is compared: equal windows have equal seeds, and neighbouring windows mostly share theirs, so they
+travel as one run instead of one by one. Windows that an earlier document has too are marked; together they cover
+the maximal repeats of at least ``window`` words. All windows around one frequent seed are in one group.
 """
 
 from __future__ import annotations
