@@ -50,23 +50,23 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 
 def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
-    """How often the mix takes each document: doc_id, source, size, source_size, target, copies (0 to 2).
+    """How often the mix takes each document: doc_id, text_hash, source, size, source_size, target, copies (0 to 2).
 
     ``most`` may be at most 2. Documents without words are never taken. NULL sources form one source of their
     own; rows alike in everything are queued one by one. The same documents give the same mix on every run.
     """
     checkpoint_root(docs.sparkSession)
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
+    sized = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", word_count(F.col("text")).alias("size")).checkpoint()
     slices = max(1, -(-sized.count() // ROWS_PER_SLICE))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
 
     # A source's queue is cut into slices of the shuffled order, so that no task holds a whole source.
-    order = F.xxhash64(F.lit(seed), "doc_id")
+    order = F.xxhash64(F.lit(seed), F.coalesce("doc_id", "text_hash"))
     queue = sized.withColumn("order", order).withColumn("slice", F.pmod(F.shiftrightunsigned("order", 20), F.lit(slices)))
     lengths = queue.groupBy("source", "slice").agg(F.sum("size").alias("length"))
     before = F.sum("length").over(Window.partitionBy("source").orderBy("slice")) - F.col("length")
     starts = lengths.select(F.col("source").alias("of"), F.col("slice").alias("part"), before.alias("ahead"))
-    within = Window.partitionBy("source", "slice").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "slice").orderBy("order", "doc_id", "size", "text_hash").rowsBetween(Window.unboundedPreceding, 0)
     queued = (
         queue.withColumn("words", F.sum("size").over(within))
         .join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("part")))
@@ -74,12 +74,12 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
         .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
         .withColumn("finish", (F.col("ahead") + F.col("words")) / F.col("target"))
         .withColumn("again", F.col("finish") + F.col("source_size") / F.col("target"))
-        .select("doc_id", "source", "size", "source_size", "target", "finish", "again")
+        .select("doc_id", "text_hash", "source", "size", "source_size", "target", "finish", "again")
         .checkpoint()
     )
     end = last_finish(queued, slices, share)
     taken = F.when(F.col("size") == 0, 0).otherwise((F.col("finish") <= end).cast("int") + (F.col("again") <= end).cast("int"))
-    return queued.select("doc_id", "source", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"), taken.alias("copies"))
+    return queued.select("doc_id", "text_hash", "source", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"), taken.alias("copies"))
 
 
 def last_finish(queued: DataFrame, slices: int, share: float) -> float:
@@ -102,8 +102,8 @@ def last_finish(queued: DataFrame, slices: int, share: float) -> float:
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, each as often as it is taken. ``doc_id`` must be unique; NULL counts as one value."""
-    plan = mixing_plan(docs, **options).where("copies > 0").select(F.col("doc_id").alias("taken_id"), F.col("copies").alias("taken_copies"))
-    chosen = docs.join(plan, docs["doc_id"].eqNullSafe(plan["taken_id"]))
+    """The documents of the mix, each as often as it is taken. No two may have both ``doc_id`` and text in common."""
+    plan = mixing_plan(docs, **options).where("copies > 0").select(F.col("doc_id").alias("taken_id"), F.col("text_hash").alias("taken_hash"), F.col("copies").alias("taken_copies"))
+    chosen = docs.join(plan, docs["doc_id"].eqNullSafe(plan["taken_id"]) & (F.xxhash64(docs["text"]) == plan["taken_hash"]))
     copies = F.explode(F.sequence(F.lit(1), F.col("taken_copies"))).alias("taken_copy")
     return chosen.select(*[docs[c] for c in docs.columns], copies).drop("taken_copy")

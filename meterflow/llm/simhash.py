@@ -138,6 +138,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of every near-duplicate group, with all its columns."""
-    kept = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    """Keep exactly one row of every near-duplicate group, with all its columns.
+
+    It is the one with the smallest ``doc_id``, NULL last, and among those with the smallest hash of its text.
+    Documents with a NULL ``doc_id`` link others and are kept like any other.
+    """
+    checkpoint_root(docs.sparkSession)
+    text_hash = F.xxhash64(docs["text"])
+    marked = docs.select("doc_id", text_hash.alias("text_hash"), fingerprint(F.col("text"), shingle_words).alias("bits")).checkpoint()
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    classes = marked.groupBy("bits").agg(first).withColumn("id", F.col("bits")).checkpoint()
+    found = connected_components(fingerprint_links(classes.select("bits", "id"), max_bits))
+    groups = classes.join(found, classes["id"] == found["node"], "left").groupBy(F.coalesce("component", "id")).agg(F.min("first").alias("first"))
+    kept = groups.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (text_hash == kept["kept_hash"]), "left_semi")
+    if marked.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty():
+        return rows
+    one = F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")
+    return rows.groupBy("doc_id", F.xxhash64("text")).agg(one).select("row.*")
