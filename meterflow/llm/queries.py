@@ -19,6 +19,7 @@ from meterflow.llm.neighbours import approximate_neighbours
 from meterflow.llm.pages import article_texts
 from meterflow.llm.quality import fit_quality, quality_score
 from meterflow.llm.repeats import remove_repeats
+from meterflow.llm.secret_scan import fit_evidence, labelled_strings, secret_spans, write_spans
 from meterflow.llm.simhash import near_duplicates
 from meterflow.llm.topk import exact_top_k
 from meterflow.llm.toxicity import fit_toxicity, toxicity_score
@@ -100,3 +101,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_quality(docs, table(spark, data_dir, "labels"))
     scored = docs.select("doc_id", (hash_fold(F.col("doc_id"), 5) == 0).alias("held_out"), quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each fixed pattern, a digest of where those are, and the places of all."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", secret_spans(F.col("text"), fit_evidence(labelled_strings(docs))).alias("found"))
+    fixed = F.filter("found", lambda s: s["kind"] < 3)
+    counts = [F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{name}") for kind, name in enumerate(("assign", "access", "hex"))]
+    return found.select("doc_id", *counts, F.sha2(write_spans(fixed), 256).alias("base_sha256"), write_spans(F.col("found")).alias("spans"))
