@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.llm.alignment import align_tokenizers
 from meterflow.llm.bpe import decode_tokens, encode_text
 from meterflow.llm.labels import hash_fold
 from meterflow.llm.language_model import score_documents
@@ -19,6 +20,7 @@ from meterflow.llm.neighbours import approximate_neighbours
 from meterflow.llm.pages import article_texts
 from meterflow.llm.quality import fit_quality, quality_score
 from meterflow.llm.repeats import remove_repeats
+from meterflow.llm.resampling import importance_sample
 from meterflow.llm.secret_scan import fit_evidence, labelled_strings, secret_spans, write_spans
 from meterflow.llm.simhash import near_duplicates
 from meterflow.llm.topk import exact_top_k
@@ -31,8 +33,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +112,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     fixed = F.filter("found", lambda s: s["kind"] < 3)
     counts = [F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{name}") for kind, name in enumerate(("assign", "access", "hex"))]
     return found.select("doc_id", *counts, F.sha2(write_spans(fixed), 256).alias("base_sha256"), write_spans(F.col("found")).alias("spans"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents with 20 words or more, those most like the benchmark's texts first."""
+    return importance_sample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), percent=25, min_words=20)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer match in every document, and how widely their links are shared."""
+    found = align_tokenizers(table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    return found.withColumn("groups_sha256", F.coalesce(F.lower(F.hex("groups_sha256")), F.lit("")))
