@@ -72,8 +72,8 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
         .join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("part")))
         .drop("of", "part")
         .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("finish", (F.col("ahead") + F.col("words")) / F.col("target"))
-        .withColumn("again", F.col("finish") + F.col("source_size") / F.col("target"))
+        .withColumn("finish", F.try_divide(F.col("ahead") + F.col("words"), F.col("target")))  # NULL in a source without words
+        .withColumn("again", F.col("finish") + F.try_divide("source_size", "target"))
         .select("doc_id", "text_hash", "source", "size", "source_size", "target", "finish", "again")
         .checkpoint()
     )
