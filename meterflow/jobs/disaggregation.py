@@ -116,7 +116,13 @@ def _cross_model(readings: DataFrame, meters: DataFrame):
     return dm.fit_binned(pool, peak, ["_all"]), peak
 
 
-def _cross_estimate(rows: DataFrame, model: DataFrame, peak) -> DataFrame:
+def cross_building_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float | None]:
+    """The dishwasher curve of all buildings, as a small table, and the peak that scales its input."""
+    return _cross_model(*_inputs(spark, data_dir))
+
+
+def estimate_with_curve(rows: DataFrame, model: DataFrame, peak: float | None) -> DataFrame:
+    """Add ``estimate_w``, the curve's value at each row's ``mains_w``, 0 if there is no curve."""
     est = dm.apply_binned(rows.withColumn("_all", F.lit(1)), model, peak, ["_all"])
     return est.withColumn("estimate_w", clip_negative(F.coalesce("binned_w", F.lit(0.0)))).drop("_all", "binned_w")
 
@@ -125,7 +131,7 @@ def cross_building_disaggregator(spark: SparkSession, data_dir: str) -> DataFram
     """One dishwasher curve for all buildings, trained on a balanced pool and the pooled peak scale."""
     readings, meters = _inputs(spark, data_dir)
     model, peak = _cross_model(readings, meters)
-    return _cross_estimate(_test_rows(readings, meters), model, peak).select(*OUT_COLUMNS)
+    return estimate_with_curve(_test_rows(readings, meters), model, peak).select(*OUT_COLUMNS)
 
 
 def _kept_sections(readings: DataFrame, meters: DataFrame) -> DataFrame:
@@ -154,7 +160,7 @@ def _section_estimates(readings: DataFrame, meters: DataFrame) -> DataFrame:
     mains = dp.mains_minutes(readings, meters)
     rows = minutes.join(mains, ["building", "minute"], "left").join(dp.target_meters(meters), "building").select(
         "building", "meter", "minute", F.coalesce("mains_w", F.lit(0.0)).alias("mains_w"))
-    return _cross_estimate(rows, model, peak).select(*OUT_COLUMNS)
+    return estimate_with_curve(rows, model, peak).select(*OUT_COLUMNS)
 
 
 STORED = "minute timestamp_ntz, mains_w float, estimate_w float, building long, meter int"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions import add_seconds, epoch_micros, floor_time, ntz_literal
@@ -18,17 +18,21 @@ SLOTS = PERIOD_DAYS * 24 * 60 // SLOT_MINUTES
 FORECAST_SLOTS = 681
 
 _PERIOD_US = PERIOD_DAYS * 86400 * 1_000_000
-_SLOT_US = SLOT_MINUTES * 60 * 1_000_000
-_ORIGIN_US = int((PERIOD_ORIGIN - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+SLOT_US = SLOT_MINUTES * 60 * 1_000_000
+ORIGIN_US = int((PERIOD_ORIGIN - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+
+
+def period_start(period: Column) -> Column:
+    """Start of the planning period with this number, counted from 0."""
+    return F.timestamp_add("DAY", (period * PERIOD_DAYS).cast("int"), ntz_literal(PERIOD_ORIGIN))
 
 
 def with_period_slot(df: DataFrame, ts: str) -> DataFrame:
     """Add ``period_start`` and the 1-based ``slot`` of the period holding ``ts``; rows before the first period go."""
-    since = epoch_micros(ts) - F.lit(_ORIGIN_US)
+    since = epoch_micros(ts) - F.lit(ORIGIN_US)
     period = F.floor(since / F.lit(_PERIOD_US)).cast("long")
-    slot = (F.floor((since - period * F.lit(_PERIOD_US)) / F.lit(_SLOT_US)) + 1).cast("int")
-    start = F.timestamp_add("DAY", (period * PERIOD_DAYS).cast("int"), ntz_literal(PERIOD_ORIGIN))
-    return df.where(since >= 0).withColumn("period_start", start).withColumn("slot", slot)
+    slot = (F.floor((since - period * F.lit(_PERIOD_US)) / F.lit(SLOT_US)) + 1).cast("int")
+    return df.where(since >= 0).withColumn("period_start", period_start(period)).withColumn("slot", slot)
 
 
 def demand_arrays(clean: DataFrame) -> DataFrame:
