@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterflow.jobs.features import hourly
 from meterflow.models import data as md
-from meterflow.models import ensembles as en
+from meterflow.models.boosting import importances
 from meterflow.models.fleet import MODELS, FleetModels, with_blocks
 from meterflow.operators import features as feat
 from meterflow.operators.splits import chrono_split as chrono_split_rows
@@ -122,7 +122,7 @@ def robust_scale_approx(spark: SparkSession, data_dir: str, accuracy: int = 1000
 def feature_importance(spark: SparkSession, data_dir: str, trees: dict[str, int] | None = None) -> DataFrame:
     """Error that splits on each lag feature remove in the robust boosted trees, largest scaled to 100."""
     models = FleetModels(Prepared(spark, data_dir).table, ["boosted_robust"], folds=False, trees=trees)
-    found = en.importances(models.boosted[0], len(md.FEATURES))
+    found = importances(models.boosted, len(md.FEATURES))
     top = found.max() or 1.0
     rows = [(name, float(v * 100.0 / top)) for name, v in zip(md.FEATURES, found)]
     return spark.createDataFrame(rows, "feature string, importance double")

@@ -1,17 +1,15 @@
-"""Tree ensembles fitted for all validation folds together.
+"""Settings of all tree ensembles, and forests grown over the whole table.
 
 Rows carry a ``block``: their place in time, from the leading rows to the test rows. A fit for block ``b``
 learns from earlier blocks only, so one set of fits gives out-of-fold predictions and test predictions alike.
 
-Boosting needs one pass over the data per tree level. Every pass serves all presets and all folds: tasks add up
-histograms of binned features, a small shuffle sums them and picks the best cuts, and only the cuts reach the
-driver. Forests grow their upper levels in the same way. Once a node holds few enough rows, these are gathered and
-one task grows the rest of that branch, which also predicts the rows that fall into it; so no forest is held whole.
+Forests grow their upper levels in passes over the data: tasks add up histograms of binned features, a small shuffle
+sums them and picks the cuts, and only the cuts reach the driver. Once a node holds few enough rows, these are gathered
+and one task grows the rest of that branch, which also predicts the rows that fall into it; so no forest is held whole.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field, replace
 from itertools import batched
 
@@ -24,7 +22,8 @@ from pyspark.sql.functions import pandas_udf
 
 BINS = 200          # bins of a feature, by quantiles of the train rows
 BRANCH_ROWS = 50_000  # a forest's branch with at most so many rows is finished by one task
-PACKED = "chunk long, row binary, block binary, label binary, bins binary, state binary"
+PACKED = "chunk long, row binary, block binary, label binary, bins binary"
+TRIES = 24  # random cuts that a randomised tree chooses from at every node
 
 
 @dataclass(frozen=True)
@@ -48,14 +47,12 @@ class Preset:
     seed: int = 42
 
 
-# Full sizes of the boosted presets are 3000, 5000 and 4060 trees. These need up to four passes over the data per
-# tree, so jobs start from the sizes given here and take others as an argument.
 PRESETS = {p.name: p for p in [
-    Preset("boosted_robust", 30, 4, 0.03, "huber", feature_share=0.0, per_level=True, min_rows=20, seed=42),
-    Preset("boosted_shallow", 60, 2, 0.005, row_share=0.75, rows_kept=5, feature_share=0.2, merge=1, seed=7),
-    Preset("boosted_subsampled", 30, 4, 0.01, row_share=0.7, feature_share=0.7, penalty=5e-5, seed=27),
+    Preset("boosted_robust", 3000, 4, 0.03, "huber", feature_share=0.0, per_level=True, min_rows=20, seed=42),
+    Preset("boosted_shallow", 5000, 2, 0.005, row_share=0.75, rows_kept=5, feature_share=0.2, merge=1, seed=7),
+    Preset("boosted_subsampled", 4060, 4, 0.01, row_share=0.7, feature_share=0.7, penalty=5e-5, seed=27),
     Preset("adaboost", 50, 3, loss="adaptive"),
-    Preset("random_trees", 100, random_cuts=True),
+    Preset("random_trees", 100, merge=1, random_cuts=True),
     Preset("bagged_trees", 10, bootstrap=True),
 ]}
 
@@ -77,7 +74,6 @@ class Tree:
     cut: np.ndarray = field(default_factory=lambda: np.array([0]))
     child: np.ndarray = field(default_factory=lambda: np.array([0]))
     value: np.ndarray = field(default_factory=lambda: np.array([0.0]))
-    gain: np.ndarray = field(default_factory=lambda: np.array([0.0]))
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         node, rows = np.zeros(len(bins), dtype=np.int64), np.arange(len(bins))
@@ -88,48 +84,34 @@ class Tree:
             right = bins[rows, self.feature[node]] > self.cut[node]
             node = np.where(inner, self.child[node] + right, node)
 
-    def split(self, node: int, feature: int, cut: int, values: tuple[float, float],
-              weights: tuple[float, float]) -> list[int]:
+    def split(self, node: int, feature: int, cut: int, values: tuple[float, float]) -> list[int]:
         first = len(self.feature)
         self.feature, self.cut = np.append(self.feature, [-1, -1]), np.append(self.cut, [0, 0])
         self.child, self.value = np.append(self.child, [0, 0]), np.append(self.value, values)
         self.feature[node], self.cut[node], self.child[node] = feature, cut, first
-        self.gain = np.append(self.gain, [0.0, 0.0])
-        self.gain[node] = math.prod(weights) / sum(weights) * (values[0] - values[1]) ** 2
         return [first, first + 1]
 
 
 @dataclass
 class Fit:
-    """One preset learned from the blocks ``first <= block < before``."""
+    """One tree of a forest, learned from the blocks ``first <= block < before``."""
 
     preset: Preset
     before: int
     first: int
-    start: float = 0.0
-    number: int = 0                                   # of the tree, within a forest
-    trees: list = field(default_factory=list)         # (tree, weight of the tree, largest error)
-    stored: int = 0                                   # trees already in the rows' state
+    number: int = 0
     tree: Tree = field(default_factory=Tree)
     open: list = field(default_factory=lambda: [0])   # nodes that may still be split
     level: int = 0
     done: bool = False
 
-    def features(self, count: int) -> np.ndarray:
-        p = self.preset
-        if p.feature_share >= 1:
-            return np.arange(count)
-        rng = np.random.default_rng([p.seed, len(self.trees), self.level if p.per_level else 0])
-        return np.sort(rng.choice(count, max(1, round((p.feature_share or count**-0.5) * count)), replace=False))
-
 
 def bin_edges(table: DataFrame) -> np.ndarray:
     """Quantiles of every feature over the train rows: (features x BINS - 1) numbers."""
-    width = len(table.select("x").first()["x"])
     shares = [i / BINS for i in range(1, BINS)]
-    train = table.where(F.col("split") == "train")
-    found = train.agg(*[F.percentile_approx(F.col("x")[i], shares, 2000).alias(f"q{i}") for i in range(width)]).first()
-    return np.array([list(q) for q in found])
+    values = table.where(F.col("split") == "train").select(F.posexplode("x").alias("feature", "value"))
+    found = values.groupBy("feature").agg(F.percentile_approx("value", shares, 2000).alias("edges")).orderBy("feature")
+    return np.array([row["edges"] for row in found.collect()])
 
 
 def binned(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -147,7 +129,7 @@ def packed(table: DataFrame, edges: np.ndarray) -> DataFrame:
                     "chunk": [part + number], "row": [rows["row"].to_numpy(np.int64).tobytes()],
                     "block": [rows["block"].to_numpy(np.int64).tobytes()],
                     "label": [rows["label_kw"].to_numpy(float).tobytes()],
-                    "bins": [binned(np.vstack(rows["x"].to_numpy()), edges).tobytes()], "state": [None]})
+                    "bins": [binned(np.vstack(rows["x"].to_numpy()), edges).tobytes()]})
 
     spread = table.select("row", "block", "label_kw", "x").repartition(_tasks(table), "row")
     return spread.mapInPandas(pack, PACKED).checkpoint()
@@ -164,27 +146,11 @@ def _unpacked(chunk):
     return np.frombuffer(chunk.block, np.int64), label, bins
 
 
-def _after_trees(fit: Fit, state: np.ndarray, label: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """A row's prediction so far (boosting) or its weight (AdaBoost), after the trees not yet stored."""
-    for tree, weight, worst in fit.trees[fit.stored:]:
-        value = tree.value[tree.leaves(bins)]
-        if fit.preset.loss == "adaptive":
-            state = state * np.exp(weight * np.abs(value - label) / worst) if worst else state
-        else:
-            state = state + weight * value
-    return state
-
-
-def _weights_and_targets(fit: Fit, state: np.ndarray, label: np.ndarray, chunk: int) -> tuple[np.ndarray, np.ndarray]:
-    p = fit.preset
-    if p.loss == "adaptive":
-        return state, label
-    drawn = np.random.default_rng([p.seed, fit.number + len(fit.trees) // p.rows_kept, chunk])
-    if p.bootstrap:
-        return drawn.poisson(1.0, len(label)).astype(float), label
-    weight = np.ones(len(label)) if p.row_share >= 1 else (drawn.random(len(label)) < p.row_share).astype(float)
-    error = label - state
-    return weight, np.clip(error, -1.0, 1.0) if p.loss == "huber" else error
+def _row_weights(fit: Fit, count: int, chunk: int) -> np.ndarray:
+    """How often each of a chunk's rows is in the tree's sample."""
+    if not fit.preset.bootstrap:
+        return np.ones(count)
+    return np.random.default_rng([fit.preset.seed, fit.number, chunk]).poisson(1.0, count).astype(float)
 
 
 def histogram(bins, node, nodes, weight, target, merge) -> np.ndarray:
@@ -203,9 +169,13 @@ def best_cuts(sums: np.ndarray, preset: Preset, seed: list[int]):
     right, right_target = all_weight - weight, all_target - target
     least = np.maximum(preset.min_rows - 0.5 if preset.loss != "adaptive" else 0.0, 1e-9 * all_weight)
     valid = (weight > least) & (right > least)
-    if preset.random_cuts:
-        draw = np.where(valid, np.random.default_rng(seed).random(valid.shape), -1.0)
+    if preset.random_cuts:  # one cut for each of TRIES features, drawn with replacement
+        rng = np.random.default_rng(seed)
+        draw = np.where(valid, rng.random(valid.shape), -1.0)
         valid &= draw == draw.max(-1, keepdims=True)
+        drawn = np.zeros(valid.shape[:2], bool)
+        drawn[np.arange(len(drawn))[:, None], rng.integers(valid.shape[1], size=(len(drawn), TRIES))] = True
+        valid &= drawn[:, :, None] | ~(valid.any(-1) & drawn).any(-1)[:, None, None]
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = np.where(valid, target**2 / weight + right_target**2 / right - all_target**2 / all_weight, -np.inf)
         flat = gain.reshape(len(gain), -1)
@@ -223,182 +193,60 @@ def best_cuts(sums: np.ndarray, preset: Preset, seed: list[int]):
     return np.where(found, feature, -1), (cut + 1) * preset.merge - 1, *values, weight[at], right[at]
 
 
-def _sendable(fits: list[Fit]) -> list[Fit]:
-    """The fits without trees that the rows' state already holds."""
-    return [replace(f, trees=[None] * f.stored + f.trees[f.stored:]) for f in fits]
-
-
-def _one_level(chunks: DataFrame, every: list[Fit], width: int) -> None:
-    """One pass: every fit's open nodes are split, or its finished AdaBoost tree is weighed."""
-    fits = _sendable(every)
+def _one_level(chunks: DataFrame, fits: list[Fit]) -> None:
+    """One pass: the open nodes of every tree are split."""
 
     def sums(batches):
         total: dict[int, np.ndarray] = {}
         for chunk in (c for b in batches for c in b.itertuples()):
             block, label, bins = _unpacked(chunk)
-            states = None if chunk.state is None else np.frombuffer(chunk.state).reshape(len(fits), -1)
             for i, fit in enumerate(fits):
                 use = np.flatnonzero((block >= fit.first) & (block < fit.before))
                 if fit.done or not len(use):
                     continue
-                y, b = label[use], bins[use]
-                state = np.full(len(use), fit.start) if states is None else states[i, use]
-                weight, target = _weights_and_targets(fit, _after_trees(fit, state, y, b), y, chunk.chunk)
-                leaf = fit.tree.leaves(b)
-                if not fit.open:
-                    error = np.abs(fit.tree.value[leaf] - y)
-                    old = total.get(i, np.zeros(3))
-                    total[i] = np.array([max(old[0], error.max()), old[1] + weight.sum(), old[2] + weight @ error])
-                    continue
+                y, b, weight = label[use], bins[use], _row_weights(fit, len(use), chunk.chunk)
                 place = np.full(len(fit.tree.feature), -1)
                 place[fit.open] = np.arange(len(fit.open))
+                leaf = fit.tree.leaves(b)
                 kept = (place[leaf] >= 0) & (weight > 0)
-                part = histogram(b[kept][:, fit.features(b.shape[1])], place[leaf[kept]], len(fit.open),
-                                 weight[kept], target[kept], fit.preset.merge)
+                part = histogram(b[kept], place[leaf[kept]], len(fit.open), weight[kept], y[kept], fit.preset.merge)
                 total[i] = total[i] + part if i in total else part
         for some in batched(total.items(), 50):
             yield pd.DataFrame({"fit": [i for i, _ in some], "sums": [v.tobytes() for _, v in some]})
 
     def choose(key, rows):
         fit = fits[key[0]]
-        parts = [np.frombuffer(s) for s in rows["sums"]]
-        if not fit.open:
-            found = [[max(p[0] for p in parts)], [sum(p[1] for p in parts)], [sum(p[2] for p in parts)]]
-        else:
-            shape = (2, len(fit.open), -1, BINS // fit.preset.merge)
-            found = best_cuts(sum(parts).reshape(shape), fit.preset, [fit.preset.seed, fit.number, fit.level])
+        shape = (2, len(fit.open), -1, BINS // fit.preset.merge)
+        found = best_cuts(sum(np.frombuffer(s) for s in rows["sums"]).reshape(shape), fit.preset, [fit.preset.seed, fit.number, fit.level])
         return pd.DataFrame({"fit": [key[0]], "found": [[np.asarray(f, float).tolist() for f in found]]})
 
     partial = chunks.mapInPandas(sums, "fit int, sums binary").repartition(_tasks(chunks), "fit")
     cuts = partial.groupBy("fit").applyInPandas(choose, "fit int, found array<array<double>>").collect()
     for i, found in cuts:
-        _grow(every[i], found, width)
-    for i in set(range(len(every))) - {c["fit"] for c in cuts}:
-        every[i].done = True  # finished before, or no rows to learn from
-
-
-def _grow(fit: Fit, found: list[list[float]], width: int) -> None:
-    p = fit.preset
-    if fit.open:
-        names = fit.features(width)
-        following, branch = [], []
-        for node, feature, cut, value, low, high, left, right in zip(fit.open, *found):
-            if node == 0:
-                fit.tree.value[0] = value
-            if feature >= 0:
-                following += fit.tree.split(node, int(names[int(feature)]), int(cut), (low, high), (left, right))
-                branch += [left, right]
-        fit.level += 1
-        if p.depth is None:
-            # Branches small enough are left to single tasks; the others go on here.
-            fit.open = following
-            fit.done = not following or max(branch) <= BRANCH_ROWS
-            return
-        fit.open = following if fit.level < p.depth else []
-        if fit.open or p.loss == "adaptive":
-            return
-        fit.trees.append((fit.tree, p.rate, 0.0))
-    else:
-        worst, weight, error = (f[0] for f in found)
-        loss = error / worst / weight if worst else 0.0
-        if not worst or loss >= 0.5:
-            if not worst or not fit.trees:
-                fit.trees.append((fit.tree, 1.0, 0.0))
-            fit.done = True
-            return
-        fit.trees.append((fit.tree, math.log((1 - loss) / max(loss, 1e-12)), worst))
-    fit.tree, fit.open, fit.level = Tree(), [0], 0
-    fit.done = len(fit.trees) >= p.trees
-
-
-def _with_state(chunks: DataFrame, every: list[Fit]) -> DataFrame:
-    """Store what the trees so far say of each row, so that later passes need not apply them again."""
-    fits = _sendable(every)
-
-    def store(batches):
-        for rows in batches:
-            states = []
-            for chunk in rows.itertuples():
-                _, label, bins = _unpacked(chunk)
-                old = None if chunk.state is None else np.frombuffer(chunk.state).reshape(len(fits), -1)
-                state = [_after_trees(f, np.full(len(label), f.start) if old is None else old[i], label, bins)
-                         for i, f in enumerate(fits)]
-                states.append(np.stack(state).tobytes())
-            yield rows.assign(state=states)
-
-    stored = chunks.mapInPandas(store, PACKED).checkpoint()
-    for fit in every:
-        fit.stored = len(fit.trees)
-    return stored
-
-
-def boost(chunks: DataFrame, presets: list[Preset], folds: list[tuple[int, int]], width: int,
-          store_every: int = 40) -> list[Fit]:
-    """Boosted ensembles of every preset for every (first, before) range of blocks."""
-    means = _label_sums(chunks)
-    fits = []
-    for preset in presets:
-        for first, before in folds:
-            sums = np.sum([v for b, v in means.items() if first <= b < before] or [(0.0, 0.0)], axis=0)
-            start = 1.0 if preset.loss == "adaptive" else sums[0] / max(sums[1], 1.0)
-            fits.append(Fit(preset, before, first, start))
-    passes = 0
-    while not all(f.done for f in fits):
-        _one_level(chunks, fits, width)
-        passes += 1
-        if passes % store_every == 0:
-            chunks = _with_state(chunks, fits)
-    return fits
-
-
-def _label_sums(chunks: DataFrame) -> dict[int, tuple[float, float]]:
-    def sums(batches):
-        for chunk in (c for b in batches for c in b.itertuples()):
-            block, label, _ = _unpacked(chunk)
-            yield pd.DataFrame({"block": block, "total": label, "rows": 1.0}).groupby("block", as_index=False).sum()
-
-    found = chunks.mapInPandas(sums, "block int, total double, rows double").groupBy("block").sum("total", "rows")
-    return {b: (t, n) for b, t, n in found.collect()}
-
-
-def _ensemble_value(fit: Fit, bins: np.ndarray) -> np.ndarray:
-    if fit.preset.loss != "adaptive" or not fit.trees:
-        return fit.start + sum(w * t.value[t.leaves(bins)] for t, w, _ in fit.trees)
-    values = np.stack([t.value[t.leaves(bins)] for t, _, _ in fit.trees], axis=1)
-    order = values.argsort(axis=1)
-    weights = np.array([w for _, w, _ in fit.trees])[order].cumsum(axis=1)
-    middle = (weights >= weights[:, -1:] / 2).argmax(axis=1)
-    return np.take_along_axis(values, np.take_along_axis(order, middle[:, None], 1), 1)[:, 0]
-
-
-def boosted_values(fits: list[Fit], edges: np.ndarray, fold, x):
-    """Column of each preset's prediction (map by name), from the fit that learned the blocks before ``fold``."""
-    @pandas_udf("map<string,double>")
-    def values(fold: pd.Series, x: pd.Series) -> pd.Series:
-        bins, at = binned(np.vstack(x.to_numpy()), edges), fold.to_numpy()
-        out = [{} for _ in at]
-        for fit in fits:
-            rows = np.flatnonzero(at == fit.before)
-            if len(rows):
-                for i, value in zip(rows, _ensemble_value(fit, bins[rows])):
-                    out[i][fit.preset.name] = float(value)
-        return pd.Series(out)
-
-    return values(fold, x)
+        _grow(fits[i], found)
+    for i in set(range(len(fits))) - {c["fit"] for c in cuts}:
+        fits[i].done = True  # finished before, or no rows to learn from
 
 
-def importances(fit: Fit, width: int) -> np.ndarray:
-    """Error removed by the splits on each feature, summed over the trees."""
-    return sum((np.bincount(t.feature[t.feature >= 0], t.gain[t.feature >= 0], width) for t, _, _ in fit.trees),
-               np.zeros(width))
+def _grow(fit: Fit, found: list[list[float]]) -> None:
+    following, largest = [], 0
+    for node, feature, cut, value, low, high, left, right in zip(fit.open, *found):
+        if node == 0:
+            fit.tree.value[0] = value
+        if feature >= 0:
+            following += fit.tree.split(node, int(feature), int(cut), (low, high))
+            largest = max(largest, left, right)
+    fit.level += 1
+    fit.open = following
+    fit.done = largest <= BRANCH_ROWS  # branches small enough are left to single tasks
 
 
-def forest_values(chunks: DataFrame, presets: list[Preset], folds: list[tuple[int, int]], width: int,
+def forest_values(chunks: DataFrame, presets: list[Preset], folds: list[tuple[int, int]],
                   all_rows: bool = False) -> DataFrame:
     """Forest predictions (row, name, predicted_kw) of each fold's own block, or with ``all_rows`` of every row."""
     fits = [Fit(p, before, first, number=n) for p in presets for first, before in folds for n in range(p.trees)]
     while not all(f.done for f in fits):
-        _one_level(chunks, fits, width)
+        _one_level(chunks, fits)
 
     def branches(batches):
         for chunk in (c for b in batches for c in b.itertuples()):
@@ -408,7 +256,7 @@ def forest_values(chunks: DataFrame, presets: list[Preset], folds: list[tuple[in
                 learned = (block >= fit.first) & (block < fit.before)
                 wanted = np.full(len(block), True) if all_rows else block == fit.before
                 weight = np.zeros(len(label))
-                weight[learned] = _weights_and_targets(fit, label[learned], label[learned], chunk.chunk)[0]
+                weight[learned] = _row_weights(fit, int(learned.sum()), chunk.chunk)
                 use = np.flatnonzero((weight > 0) | wanted)
                 leaf = fit.tree.leaves(bins[use])
                 found = [(n, use[leaf == n]) for n in np.unique(leaf)]
@@ -431,7 +279,7 @@ def forest_values(chunks: DataFrame, presets: list[Preset], folds: list[tuple[in
     return grown.groupBy("row", "name").agg(F.avg("value").alias("predicted_kw"))
 
 
-def grown_branch(bins, label, weight, value, preset: Preset, seed: list[int], tries: int = 24) -> np.ndarray:
+def grown_branch(bins, label, weight, value, preset: Preset, seed: list[int]) -> np.ndarray:
     """Grow a branch until its leaves are pure and return each row's leaf mean; rows of weight 0 only follow."""
     rng = np.random.default_rng([preset.seed, *seed])
     out = np.full(len(label), value)
@@ -449,7 +297,7 @@ def grown_branch(bins, label, weight, value, preset: Preset, seed: list[int], tr
         order = np.argsort(node, kind="stable")
         rows, node = rows[order], node[order]
         cuts = _drawn_cuts if preset.random_cuts else _exact_cuts
-        feature, cut, final = cuts(bins[rows], node, label[rows], weight[rows], rng, tries, preset)
+        feature, cut, final = cuts(bins[rows], node, label[rows], weight[rows], rng, preset)
         right = (feature[node] >= 0) & (bins[rows, feature[node]] > cut[node])
         node = 2 * node + right
         total = np.bincount(node, weight[rows])
@@ -461,22 +309,23 @@ def grown_branch(bins, label, weight, value, preset: Preset, seed: list[int], tr
     return out
 
 
-def _drawn_cuts(bins, node, label, weight, rng, tries, preset):
-    """The best of ``tries`` random cuts per node, each between two learned rows of the node that differ."""
+def _drawn_cuts(bins, node, label, weight, rng, preset):
+    """The best of TRIES random cuts per node, each of a random feature between the lowest and highest bin of the node's learned rows."""
     learned = np.flatnonzero(weight > 0)
     at = node[learned]
-    count = np.bincount(at)
-    start = np.cumsum(count) - count
+    count = np.bincount(at, weight[learned])
+    start = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
     best, feature, cut = np.full(len(count), -np.inf), np.full(len(count), -1), np.zeros(len(count), dtype=np.int64)
-    total = np.bincount(at, label[learned])
-    for _ in range(tries):
+    total = np.bincount(at, weight[learned] * label[learned])
+    for _ in range(TRIES):
         f = rng.integers(bins.shape[1], size=len(count))
-        one, two = (bins[learned[start + rng.integers(count)], f].astype(np.int64) for _ in range(2))
-        middle = (one + two) // 2
-        left = bins[learned, f[at]] <= middle[at]
+        value = bins[learned, f[at]].astype(np.int64)
+        low, high = np.minimum.reduceat(value, start), np.maximum.reduceat(value, start)
+        middle = low + (rng.random(len(count)) * (high - low)).astype(np.int64)
+        left = weight[learned] * (value <= middle[at])
         n, s = np.bincount(at, left), np.bincount(at, left * label[learned])
         with np.errstate(invalid="ignore", divide="ignore"):
-            gain = np.where(one != two, s**2 / n + (total - s) ** 2 / (count - n), -np.inf)
+            gain = np.where(low != high, s**2 / n + (total - s) ** 2 / (count - n), -np.inf)
         better = gain > best
         best, feature, cut = np.where(better, gain, best), np.where(better, f, feature), np.where(better, middle, cut)
     # A node without a cut draws again, unless its rows are alike in every feature.
@@ -486,7 +335,7 @@ def _drawn_cuts(bins, node, label, weight, rng, tries, preset):
     return feature, cut, alike
 
 
-def _exact_cuts(bins, node, label, weight, rng, tries, preset, nodes_at_once: int = 256):
+def _exact_cuts(bins, node, label, weight, rng, preset, nodes_at_once: int = 256):
     """The best cut per node over all features and bins."""
     count = node.max() + 1
     feature, cut = np.full(count, -1), np.zeros(count, dtype=np.int64)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.models import boosting
 from meterflow.models import ensembles as en
 from meterflow.models import linear as lin
 
@@ -35,15 +36,14 @@ class FleetModels:
         present = sorted(r["block"] for r in table.select("block").distinct().collect())
         every = folds or "stack" in names
         self.befores = [b for b in present if b > present[0] and (every or b == TEST_BLOCK)]
-        self.width = len(table.select("x").first()["x"])
         self._fit_linear()
         boosted = [n for n in self.plain if n in BOOSTED]
         self.forests = en.sized([n for n in self.plain if n in FORESTS], trees)
         if boosted or self.forests:
             self.edges = en.bin_edges(table)
-            self.chunks = en.packed(table, self.edges)
         ranges = [(EARLY, b) for b in self.befores]
-        self.boosted = en.boost(self.chunks, en.sized(boosted, trees), ranges, self.width) if boosted else []
+        self.boosted = boosting.boost(table, self.edges, en.sized(boosted, trees), ranges) if boosted else []
+        self.chunks = en.packed(table, self.edges) if self.forests else None
         if "stack" in names:
             self._fit_stack(present, folds)
 
@@ -71,11 +71,11 @@ class FleetModels:
         if self.linear:
             maps.append(lin.linear_values(self.linear, self.rff, fold, F.col("x")))
         if self.boosted:
-            maps.append(en.boosted_values(self.boosted, self.edges, fold, F.col("x")))
+            maps.append(boosting.boosted_values(self.boosted, self.edges, fold, F.col("x")))
         found = self.table
         if self.forests:
             ranges = [(EARLY, b) for b in self.befores if b == TEST_BLOCK or not last_fit]
-            grown = en.forest_values(self.chunks, self.forests, ranges, self.width, all_rows=last_fit)
+            grown = en.forest_values(self.chunks, self.forests, ranges, all_rows=last_fit)
             entries = F.map_from_entries(F.collect_list(F.struct("name", "predicted_kw")))
             found = found.join(grown.groupBy("row").agg(entries.alias("_forests")), "row", "left")
             maps.append(F.coalesce("_forests", F.create_map().cast("map<string,double>")))
@@ -90,7 +90,7 @@ class FleetModels:
         ranges = [(0 if any(0 <= p < b for p in present) else LATE, b)
                   for b in self.befores if b >= 0 and (folds or b == TEST_BLOCK)]
         preset = en.replace(en.sized(["boosted_subsampled"], self.trees)[0], name="stack")
-        self.stack = en.boost(en.packed(rows, self.stack_edges), [preset], ranges, self.width + len(STACK_BASES))
+        self.stack = boosting.boost(rows, self.stack_edges, [preset], ranges)
 
     def predictions(self, last_fit: bool = False) -> DataFrame:
         """(home_id, ts, split, block, label_kw, model, predicted_kw) for every model asked for.
@@ -102,7 +102,7 @@ class FleetModels:
         found = self.own if own else self._base_values(last_fit)
         if "stack" in self.names:
             fold = F.lit(TEST_BLOCK) if last_fit else F.col("block")
-            stacked = en.boosted_values(self.stack, self.stack_edges, fold, self._stack_x())
+            stacked = boosting.boosted_values(self.stack, self.stack_edges, fold, self._stack_x())
             found = found.withColumn("values", F.map_concat("values", stacked))
         return found.select("home_id", "ts", "split", "block", "label_kw", F.explode("values").alias(
             "model", "predicted_kw")).where(F.col("model").isin(self.names))

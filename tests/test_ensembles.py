@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterflow.models import boosting
 from meterflow.models import ensembles as en
 from meterflow.session import checkpoint_root
 
@@ -25,8 +26,8 @@ def table(spark, x, y):
 
 def boosted(rows, preset, before):
     edges = en.bin_edges(rows)
-    fits = en.boost(en.packed(rows, edges), [preset], [(0, before)], 4, store_every=3)
-    last = en.boosted_values(fits, edges, F.lit(before), F.col("x"))[preset.name]
+    fits = boosting.boost(rows, edges, [preset], [(0, before)])
+    last = boosting.boosted_values(fits, edges, F.lit(before), F.col("x"))[preset.name]
     return np.array([r[0] for r in rows.orderBy("row").select(last).collect()])
 
 
@@ -54,7 +55,7 @@ def test_forests_predict_every_row_of_their_block(spark, values, monkeypatch, br
     rows = table(spark, x, y)
     presets = [en.Preset("random", 8, random_cuts=True), en.Preset("bagged", 4, bootstrap=True)]
     chunks = en.packed(rows, en.bin_edges(rows))
-    found = en.forest_values(chunks, presets, [(0, 5), (0, 10)], 4).collect()
+    found = en.forest_values(chunks, presets, [(0, 5), (0, 10)]).collect()
     wanted = {i for i in range(ROWS) if i * BLOCKS // ROWS in (5, 10)}
     for preset in presets:
         got = {r["row"]: r["predicted_kw"] for r in found if r["name"] == preset.name}
