@@ -23,11 +23,10 @@ from meterflow.llm.words import mix, plain_bytes, split_words, text_slices
 from meterflow.session import new_output_dir
 
 BLOCK_BYTES = 8 << 20
-MOST = 2**31 - 1  # pair counts are given up to here
 #: Bytes by which an owner tells its words and pairs apart. Owners get more as the corpus grows, not larger, so
-#: about one pair in 10 ** 8 is confused with another at any size.
-KEY_BYTES = (8, 6)
-START, END = np.uint64(1), np.uint64(2)  # stand before and after every text
+#: about one pair in 10 ** 8 is confused with another at any size, and no word.
+KEY_BYTES = (7, 6)
+START, END = np.uint64(1 << 56), np.uint64(2 << 56)  # stand before and after every text
 WORD, PAIR = 0, 1
 ADDED = 0.1  # count added to every word in the base score
 CONTEXT_BUCKETS = (1, 2, 4, 16, 128, 1024, 16384)  # how often the word before was seen
@@ -35,9 +34,9 @@ LEVELS = 64
 CELLS = (len(CONTEXT_BUCKETS) + 1) * LEVELS * LEVELS
 ROUNDS = 60
 
-ASKED = "part long, block long, kind int, keys binary, counts array<int>"
-ANSWERED = "block long, part long, kind int, words array<long>, pairs array<int>"
-SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, words array<long>, pairs array<int>, deleted array<long>, vocabulary long, train_tokens long"
+ASKED = "part long, block long, kind int, keys binary, counts binary"
+ANSWERED = "block long, part long, kind int, counts binary"
+SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, words array<long>, pairs array<long>, deleted array<long>, vocabulary long, train_tokens long"
 
 
 def block_grams(docs: pa.Table):
@@ -78,16 +77,21 @@ def list_column(values: np.ndarray, cuts: np.ndarray, kind: pa.DataType) -> pa.A
     return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, kind))
 
 
-def key_column(keys: np.ndarray, cuts: np.ndarray, width: int) -> pa.Array:
-    data = np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :])
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * width).astype(np.int32)), pa.py_buffer(data)])
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 as compressed bytes, those of one place value together."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(4, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def read_keys(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    data = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
-    keys = np.zeros((len(data), 8), np.uint8)
-    keys[:, 8 - width :] = data
-    return keys.reshape(-1).view("<u8")
+def unpack(packed: bytes) -> np.ndarray:
+    size = int.from_bytes(packed[:4], "little")
+    planes = np.frombuffer(pa.decompress(packed[4:], 8 * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).reshape(-1).view("<u8")
+
+
+def pack_keys(keys: np.ndarray, width: int) -> bytes:
+    """Ascending keys by their ``width`` highest bytes, each as its distance from the one before."""
+    return pack(np.diff(keys >> np.uint64(64 - 8 * width), prepend=np.uint64(0)))
 
 
 def ask_counts(parts: int):
@@ -102,13 +106,15 @@ def ask_counts(parts: int):
         for kind, keys, weight in ((WORD, sequence, known), (PAIR, pairs, train[row])):
             unique, place, cuts = by_owner(keys, parts)
             counts = np.bincount(place, weight, len(unique))
+            some = np.flatnonzero(np.diff(cuts))
+            spans = [slice(*cuts[part : part + 2]) for part in some]
             tables.append(
                 pa.table(
                     {
-                        "part": pa.array(np.arange(parts)), "block": pa.array(np.full(parts, docs["block"][0].as_py())), "kind": pa.array(np.full(parts, kind, np.int32)),
-                        "keys": key_column(unique, cuts, KEY_BYTES[kind]), "counts": list_column(counts.astype(np.int32), cuts, pa.int32()),
+                        "part": some, "block": np.full(len(some), docs["block"][0].as_py()), "kind": np.full(len(some), kind, np.int32),
+                        "keys": [pack_keys(unique[s], KEY_BYTES[kind]) for s in spans], "counts": [pack(counts[s]) for s in spans],
                     }
-                ).filter(pa.array(np.diff(cuts) > 0))
+                )
             )
         return pa.concat_tables(tables)
 
@@ -122,18 +128,15 @@ def add_counts(asked: pa.Table) -> pa.Table:
         some = asked.filter(pc.equal(asked["kind"], kind))
         if not len(some):
             continue
-        keys = read_keys(some["keys"], KEY_BYTES[kind])
-        counts = np.concatenate([c.flatten().to_numpy() for c in some["counts"].chunks])
+        keys = np.concatenate([np.cumsum(unpack(k), dtype=np.uint64) for k in some["keys"].to_pylist()])
+        counts = [unpack(c) for c in some["counts"].to_pylist()]
         unique, place = np.unique(keys, return_inverse=True)
-        totals = np.bincount(place, counts, len(unique)).astype(np.int64)
-        cuts = np.append(0, np.cumsum(pc.list_value_length(some["counts"]).to_numpy()))
-        sent = some.select(["block", "part", "kind"])
-        words = list_column(totals[place], cuts, pa.int64()) if kind == WORD else pa.nulls(len(some), pa.list_(pa.int64()))
-        pairs = list_column(np.minimum(totals[place], MOST), cuts, pa.int32()) if kind == PAIR else pa.nulls(len(some), pa.list_(pa.int32()))
-        answers.append(sent.append_column("words", words).append_column("pairs", pairs))
+        totals = np.bincount(place, np.concatenate(counts), len(unique))
+        found = np.split(totals[place], np.cumsum([len(c) for c in counts])[:-1])
+        answers.append(some.select(["block", "part", "kind"]).append_column("counts", pa.array([pack(f) for f in found], pa.binary())))
         if kind == WORD:
-            known = totals[unique != int(START)]
-            sums = {"block": -1, "part": some["part"][0].as_py(), "kind": WORD, "words": [int((known > 0).sum()), int(known.sum())], "pairs": None}
+            known = totals[unique != START >> np.uint64(64 - 8 * KEY_BYTES[WORD])]
+            sums = {"block": -1, "part": some["part"][0].as_py(), "kind": WORD, "counts": pack(np.array([(known > 0).sum(), known.sum()]))}
             answers.append(pa.Table.from_pylist([sums], answers[0].schema))
     return pa.concat_tables(answers)
 
@@ -150,16 +153,16 @@ def text_counts(parts: int):
     def counts_of(docs: pa.Table, answers: pa.Table) -> pa.Table:
         schema = pa.schema(
             [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("log_counts", pa.float64()), ("words", pa.list_(pa.int64())),
-             ("pairs", pa.list_(pa.int32())), ("deleted", pa.list_(pa.int64())), ("vocabulary", pa.int64()), ("train_tokens", pa.int64())]
+             ("pairs", pa.list_(pa.int64())), ("deleted", pa.list_(pa.int64())), ("vocabulary", pa.int64()), ("train_tokens", pa.int64())]
         )
         if not len(docs):  # the sums of the parts' words belong to no block
-            sums = np.array(answers["words"].to_pylist()).sum(0)
+            sums = np.sum([unpack(c) for c in answers["counts"].to_pylist()], axis=0)
             return pa.Table.from_pylist([{"vocabulary": int(sums[0]), "train_tokens": int(sums[1])}], schema)
         row, at, sequence, pairs = block_grams(docs)
         counts = []
-        for kind, name, keys in ((WORD, "words", sequence), (PAIR, "pairs", pairs)):
+        for kind, keys in ((WORD, sequence), (PAIR, pairs)):
             some = answers.filter(pc.equal(answers["kind"], kind)).sort_by("part")
-            totals = np.concatenate([c.flatten().to_numpy() for c in some[name].chunks])
+            totals = np.concatenate([unpack(c) for c in some["counts"].to_pylist()]).astype(np.int64)
             counts.append(totals[by_owner(keys, parts)[1]])
         word, before, pair = counts[0][at], counts[0][at - 1], counts[1]
         train = ~docs["held_out"].to_numpy()
@@ -172,7 +175,7 @@ def text_counts(parts: int):
                 "doc_id": docs["doc_id"], "held_out": docs["held_out"],
                 "n_tokens": pa.array(np.bincount(row, minlength=size)), "n_known": pa.array(np.bincount(row, word > 0, size).astype(np.int64)),
                 "log_counts": pa.array(np.bincount(row, np.log10(word + ADDED), size)),
-                "words": list_column(counts[0], ends + np.arange(size + 1), pa.int64()), "pairs": list_column(pair, ends, pa.int32()),
+                "words": list_column(counts[0], ends + np.arange(size + 1), pa.int64()), "pairs": list_column(pair, ends, pa.int64()),
                 "deleted": pa.array([deleted, *[None] * (size - 1)], pa.list_(pa.int64())),
                 "vocabulary": pa.nulls(size, pa.int64()), "train_tokens": pa.nulls(size, pa.int64()),
             }
