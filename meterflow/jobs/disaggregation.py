@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from meterflow.disaggregation import models as dm
 from meterflow.disaggregation import power as dp
 from meterflow.functions import clip_negative, floor_time
+from meterflow.jobs.common import clean_meter
 from meterflow.operators.metrics import confusion_and_errors, on_off_scores
 from meterflow.session import new_output_dir
+from meterflow.sources.meters import valid_loads
 from meterflow.sources.power import meters_dimension, power_readings
 from meterflow.sources.tables import read_table
 
@@ -242,3 +244,74 @@ def disaggregation_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
     scored = on_off_scores(confusion_and_errors(rows, ["building", "meter"]))
     return scored.select("building", "meter", "tp", "tn", "fp", "fn", "recall", "precision", "accuracy", "f1",
                          "energy_error", "mae_w", "rmse_w")
+
+
+def home_minutes(clean: DataFrame) -> DataFrame:
+    """Watts per home and minute, of minutes with another read one before or after: half-hourly readings are no minutes."""
+    loads = valid_loads(clean).groupBy("home_id", floor_time("ts", 60).alias("minute")).agg((F.avg("load_kw") * 1000).alias("mains_w"))
+    by_day = Window.partitionBy("home_id", F.to_date("minute")).orderBy("minute")
+    apart = lambda other: F.timestamp_diff("MINUTE", other, "minute")
+    near = (apart(F.lag("minute").over(by_day)) == 1) | (apart(F.lead("minute").over(by_day)) == -1)
+    # A minute at midnight may have its only neighbour in another day, which is looked up by key.
+    edge = F.date_format("minute", "HH:mm").isin("00:00", "23:59")
+    marked = loads.withColumn("_near", F.coalesce(near, F.lit(False)))
+    edges = loads.where(edge).select("home_id", F.col("minute").alias("_other"))
+    beyond = F.when(F.date_format("minute", "HH:mm") == "00:00", F.timestamp_add("MINUTE", F.lit(-1), "minute")).otherwise(F.timestamp_add("MINUTE", F.lit(1), "minute"))
+    across = marked.where(edge & ~F.col("_near")).withColumn("_other", beyond).join(edges, ["home_id", "_other"], "left_semi")
+    return marked.where("_near").select("home_id", "minute", "mains_w").unionByName(across.select("home_id", "minute", "mains_w"))
+
+
+def home_appliance_estimates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dishwasher energy per day in homes that only have a whole-house meter, by the model of the sub-metered buildings.
+
+    Homes without minute readings give no row. The minute estimates are written under ``out_dir``; they are NULL if no
+    building can train the model.
+    """
+    out_dir = out_dir or new_output_dir(spark, "home_appliance_estimates")
+    model, peak = cross_building_model(spark, data_dir)
+    rows = home_minutes(clean_meter(spark, data_dir))
+    known = peak is not None and not model.isEmpty()
+    estimates = estimate_with_curve(rows, model, peak) if known else rows.withColumn("estimate_w", F.lit(None).cast("double"))
+    estimates.select("home_id", "minute", "mains_w", "estimate_w").write.mode("errorifexists").parquet(f"{out_dir}/minutes")
+    stored = spark.read.schema("home_id string, minute timestamp_ntz, mains_w double, estimate_w double").parquet(f"{out_dir}/minutes")
+    return stored.groupBy("home_id", F.to_date("minute").alias("day")).agg(
+        F.count(F.lit(1)).cast("int").alias("minutes"), (F.sum("mains_w") / 60000).alias("load_kwh"), (F.sum("estimate_w") / 60000).alias("dishwasher_kwh"))
+
+
+ENERGY_CURVE = "appliance string, bin int, share double"
+
+
+def appliance_energy_breakdown(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each building's daily energy by appliance, estimated from its mains alone, beside the metered energy.
+
+    One curve per appliance for all buildings: its mean share of the mains power, by the size of that power. A building's
+    estimates of a minute add up to at most its mains power. Those of all appliances are written under ``out_dir``.
+    """
+    out_dir = out_dir or new_output_dir(spark, "appliance_energy_breakdown")
+    readings, meters = _inputs(spark, data_dir)
+    mains = dp.mains_minutes(readings, meters).withColumn("bin", F.floor(4 * F.log2(F.greatest("mains_w", F.lit(1.0)))).cast("int"))
+    names = readings.where(~F.col("is_mains")).select("building", "meter", "appliance").distinct()
+    values = dp.minute_values(readings.where(~F.col("is_mains"))).where("power_w IS NOT NULL").join(names, ["building", "meter"])
+    metered = values.groupBy("building", "appliance", "minute").agg(F.sum("power_w").alias("metered_w"))
+
+    # A ratio of sums: the curve then gives back the appliance's energy over the training minutes of each size.
+    pairs = dp.before(mains.join(metered, ["building", "minute"]), "minute")
+    pairs.groupBy("appliance", "bin").agg(F.greatest(F.try_divide(F.sum("metered_w"), F.sum("mains_w")), F.lit(0.0)).alias("share")) \
+        .write.mode("errorifexists").parquet(f"{out_dir}/curves")
+    curves = spark.read.schema(ENERGY_CURVE).parquet(f"{out_dir}/curves")
+    steps = curves.groupBy("appliance").agg(F.array_sort(F.collect_list(F.struct("bin", "share"))).alias("curve"))
+
+    owned = meters.where(~F.col("is_mains")).select("building", "appliance").distinct()
+    rows = dp.from_(mains, "minute").join(owned, "building").join(steps, "appliance", "left")
+    below = F.filter("curve", lambda step: step["bin"] <= F.col("bin"))  # the nearest size known below, else the smallest
+    share = F.when(F.size(below) > 0, F.element_at(below, -1)["share"]).otherwise(F.get("curve", F.lit(0))["share"])
+    shares = rows.withColumn("share", share)
+    whole = F.greatest(F.sum("share").over(Window.partitionBy("building", "minute")), F.lit(1.0))
+    estimated = shares.withColumn("estimate_w", F.greatest("mains_w", F.lit(0.0)) * F.col("share") / whole)
+    estimated.join(metered, ["building", "appliance", "minute"], "left").select("building", "appliance", "minute", "mains_w", "metered_w", "estimate_w") \
+        .write.mode("errorifexists").parquet(f"{out_dir}/minutes")
+    stored = spark.read.schema("building long, appliance string, minute timestamp_ntz, mains_w double, metered_w double, estimate_w double").parquet(f"{out_dir}/minutes")
+    energy = lambda name: F.sum(name) / 60000
+    return stored.groupBy("building", F.to_date("minute").alias("day"), "appliance").agg(
+        F.count(F.lit(1)).cast("int").alias("minutes"), energy("mains_w").alias("mains_kwh"), F.coalesce(energy("metered_w"), F.lit(0.0)).alias("metered_kwh"),
+        energy("estimate_w").alias("estimated_kwh"))

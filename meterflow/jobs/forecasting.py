@@ -29,7 +29,7 @@ class Prepared:
         if raw is None:
             raw = md.training_table(feat.lag_features(hourly(spark, data_dir)))
         checkpoint_root(spark)
-        raw = raw.checkpoint()
+        self.raw = raw = raw.checkpoint()
         self.stats = md.robust_stats(raw, features).checkpoint()
         self.medians, self.scales = md.stats_arrays(self.stats, features)
         self.table = with_blocks(md.scaled(raw, self.medians, self.scales))

@@ -14,6 +14,7 @@ from meterflow.plans.offline import explode_plan, static_capacity_k, with_dynami
 from meterflow.plans.online import tune_gradient_step, with_gradient_plan
 from meterflow.plans.prices import DEFAULT_PRICES
 from meterflow.session import checkpoint_root, new_output_dir
+from meterflow.sources.tables import read_table
 
 PERIOD = ["home_id", "period_start"]
 GROUP = ["home_id", "model", "period_start"]
@@ -279,3 +280,25 @@ SELECT c.home_id, CAST(c.t AS INTEGER) AS hours, c.c AS capacity_kw,
 FROM capacity c JOIN hourly h ON h.home_id = c.home_id
 GROUP BY c.home_id, c.t, c.c
 """
+
+
+def pooled_capacity_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a region's homes pay for capacity reserved each on its own, and for their summed demand, per planning period.
+
+    A region is all homes with one ``utc_offset_hours``, whose slots are the same half-hours. Homes that the homes table
+    lacks are left out.
+    """
+    region = read_table(spark, data_dir, "homes").select("home_id", "utc_offset_hours").distinct()
+    single = demand(spark, data_dir).select(*PERIOD, "demand").join(region, "home_id")
+    checkpoint_root(spark)
+    single = single.checkpoint()
+    keys = ["utc_offset_hours", "period_start"]
+    costs = lambda arrays: with_dynamic_plan(with_static_plan(arrays)).select(*keys, "capacity_kw", "static_cost", "dynamic_cost")
+    total = lambda name: F.sum(name).alias(f"separate_{name}")
+    separate = costs(single).groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("homes"), total("capacity_kw"), total("static_cost"), total("dynamic_cost"))
+    slots = single.select(*keys, F.posexplode("demand").alias("slot", "demand_kw")).groupBy(*keys, "slot").agg(F.sum("demand_kw").alias("demand_kw"))
+    in_order = F.array_sort(F.collect_list(F.struct("slot", "demand_kw")))
+    pooled = costs(slots.groupBy(*keys).agg(F.transform(in_order, lambda s: s["demand_kw"]).alias("demand")))
+    names = ["capacity_kw", "static_cost", "dynamic_cost"]
+    both = separate.join(pooled.select(*keys, *[F.col(n).alias(f"pooled_{n}") for n in names]), keys)
+    return both.select(*keys, "homes", *[f"{kind}_{n}" for n in names for kind in ("separate", "pooled")])

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
@@ -148,12 +148,18 @@ def all_train(grams: dict[int, np.ndarray]) -> np.ndarray:
     return sum(g for b, g in grams.items() if b != TEST)
 
 
-def select_and_fit(grams: dict[int, np.ndarray], candidates: list, fit_fn, warm: bool = False):
+def shuffled_fold_grams(grams: dict[int, np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(train Gram, test Gram) of each block against all others; test rows take no part."""
+    total = all_train(grams)
+    return [(total - g, g) for b, g in sorted(grams.items()) if b != TEST and g[0, 0] < total[0, 0]]
+
+
+def select_and_fit(grams: dict[int, np.ndarray], candidates: list, fit_fn, warm: bool = False, folds=None):
     """The candidate with the lowest mean squared error over the folds, refitted on all train rows.
 
     With ``warm`` each fold's fits start from its previous candidate's solution (a warm-started path).
     """
-    folds = fold_grams(grams)
+    folds = fold_grams(grams) if folds is None else folds
     best, best_mse = None, np.inf
     last = [None] * len(folds)
     for cand in candidates:
@@ -187,9 +193,9 @@ def lasso(grams):
     return select_and_fit(grams, LASSO_ALPHAS, lambda g, a, w0: fit_elastic_net(g, a, 1.0, start=w0), warm=True)
 
 
-def elastic_net(grams):
+def elastic_net(grams, folds=None):
     grid = [(a, r) for r in ENET_RATIOS for a in ENET_ALPHAS]
-    return select_and_fit(grams, grid, lambda g, c, w0: fit_elastic_net(g, c[0], c[1], start=w0), warm=True)
+    return select_and_fit(grams, grid, lambda g, c, w0: fit_elastic_net(g, c[0], c[1], start=w0), warm=True, folds=folds)
 
 
 class RandomFeatures:
@@ -248,8 +254,6 @@ def linear_values(fits: dict[tuple[str, int], LinearFit], rff: RandomFeatures |
     return values(fold, x)
 
 
-def predict_linear(df: DataFrame, fit: LinearFit, out: str = "predicted_kw") -> DataFrame:
+def linear_value(x: str, weights: Column, intercept: Column) -> Column:
     """``b + w . x`` as a JVM expression over the feature array."""
-    w = F.array(*[F.lit(float(v)) for v in fit.weights])
-    dot = F.aggregate(F.zip_with("x", w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    return df.withColumn(out, F.lit(fit.intercept) + dot)
+    return intercept + F.aggregate(F.zip_with(x, weights, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)

@@ -26,16 +26,19 @@ SAME_HOUR_LAGS = HOURLY_LAGS + [("precip_probability_lags", "precip_probability"
 N_LAGS = 8
 
 
-def lag_arrays(hourly: DataFrame, lags=HOURLY_LAGS, n: int = N_LAGS, stride: int = 1, horizon: int = 1) -> DataFrame:
+def lag_arrays(hourly: DataFrame, lags=HOURLY_LAGS, n: int = N_LAGS, stride: int = 1, horizon: int = 1,
+               whole: bool = True) -> DataFrame:
     """Training rows: for each measure an array of its value ``stride*d`` rows back (d = 0..n-1) and
-    ``label_kw`` = load ``horizon`` rows ahead. Rows with any NULL lag or label are dropped, so lags
-    never reach across homes or gaps."""
+    ``label_kw`` = load ``horizon`` rows ahead. Rows with any NULL lag or label are dropped unless ``whole`` is
+    False, so lags never reach across homes or gaps."""
     w = Window.partitionBy("home_id").orderBy("ts")
     cols = []
     for name, src in lags:
         cols.append(F.array(*[F.col(src) if d == 0 else F.lag(src, stride * d).over(w) for d in range(n)]).alias(name))
     label = F.lead("load_kw", horizon).over(w).alias("label_kw")
     rows = hourly.select("home_id", "ts", label, *cols)
+    if not whole:
+        return rows
     complete = F.col("label_kw").isNotNull()
     for name, _ in lags:
         complete = complete & F.forall(name, lambda v: v.isNotNull())

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.session import checkpoint_root
+
 
 def chrono_split(rows: DataFrame, test_share: float = 0.2, keys=("home_id",), order: str = "ts") -> DataFrame:
     """Add ``row_no`` (1-based in time) and ``split``: the last ``ceil(test_share*n)`` rows are 'test'."""
@@ -37,7 +39,9 @@ def global_index(rows: DataFrame, order: list, partitions: int | None = None) ->
     """
     spark = rows.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id())
+    checkpoint_root(spark)
+    # Written once: numbers and counts below must see the same partitions.
+    ranged = rows.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1)
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.withColumn(
