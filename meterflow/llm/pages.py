@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import lru_cache
 from html import unescape
 
@@ -40,6 +40,8 @@ MARKS = frozenset(
     "related related-articles related-posts search search-form share share-buttons sharing sidebar signup skip skip-link social social-links social-share "
     "sponsor sponsored subscribe toolbar widget widgets widget-area".split()
 )
+#: Class names, ids and roles of adverts within a line of text.
+ADVERTS = frozenset("ad ads advert adverts advertisement advertising ad-banner ad-container ad-slot ad-unit ad-wrapper promo promotion sponsor sponsored".split())
 #: An open element of the first kind ends where one of the second begins.
 ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
@@ -51,6 +53,8 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Siblings of these kinds are one node of the tree: a page has more or fewer of them as its text is long.
 FOLDED = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre figure figcaption hr".split())
+#: Elements deeper than this, or after so many siblings, are no nodes of their own: their text counts as their parent's.
+DEEPEST, MOST_SIBLINGS = 100, 100
 CONSTANT_PAGES = 3  # a text counts as constant if at least so many different pages have it and none has another
 REGION_SHARE = 0.7  # of the changing text; the region that holds it is the article
 FRAME_SHARE = 0.7  # of a page's text; an element with more can be a frame around the article
@@ -66,6 +70,17 @@ class Page:
         doubtful: set[int] = set()  # nodes that hold no article text unless they are a frame around the article
         open_tags, open_nodes, outside = ["html"], [0], 0  # outside: depth of the open element that holds no article text
         text: list[str] = []
+        children: dict[int, int] = defaultdict(int)
+        opened: Counter[str] = Counter()
+        advert, advert_depth = "", 0  # an open inline advert, and how many elements of its kind are open in it
+
+        def new_node(tag: str, parent: int) -> int:
+            if len(open_nodes) > DEEPEST or children[parent] >= MOST_SIBLINGS:
+                return parent
+            children[parent] += 1
+            self.labels.append(tag)
+            self.parents.append(parent)
+            return len(self.labels) - 1
 
         def end_block():
             if text and not outside:
@@ -76,12 +91,13 @@ class Page:
 
         def close(depth: int):
             nonlocal outside
+            opened.subtract(open_tags[depth:])
             del open_tags[depth:], open_nodes[depth:]
             outside = 0 if depth <= outside else outside
 
         done = 0
         for found in MARKUP.finditer(html):
-            if found.start() > done:
+            if found.start() > done and not advert:
                 text.append(html[done : found.start()])
             done = found.end()
             if not found[3]:
@@ -90,11 +106,17 @@ class Page:
             if tag in INLINE and tag not in ASIDE:
                 if tag == "br":
                     text.append(" ")
+                elif tag == advert:
+                    advert_depth += -1 if found[2] else 1
+                    advert = advert if advert_depth else ""
+                elif not advert and not found[2] and tag not in VOID and not ADVERTS.isdisjoint(names_of(found[4])):
+                    advert, advert_depth = tag, 1
                 continue
             end_block()
+            advert = ""
             if found[2]:
-                if tag in open_tags[1:]:
-                    close(len(open_tags) - 1 - open_tags[::-1].index(tag))
+                if opened[tag]:
+                    close(next(depth for depth in range(len(open_tags) - 1, 0, -1) if open_tags[depth] == tag))
                 continue
             if open_tags[-1] == "p" or tag in ENDS_BEFORE.get(open_tags[-1], ()):
                 close(len(open_tags) - 1)
@@ -106,22 +128,23 @@ class Page:
                 if tag in ASIDE or not COMMENTS.isdisjoint(names):
                     outside = len(open_tags)
                 elif not MARKS.isdisjoint(names) or tag in AROUND and not (tag == "header" and {"article", "main"}.intersection(open_tags)):
-                    parent = len(self.labels)
-                    doubtful.add(parent)
-                    self.labels.append(tag)
-                    self.parents.append(open_nodes[-1])
+                    parent = new_node(tag, parent)
+                    if parent != open_nodes[-1]:
+                        doubtful.add(parent)
+                    else:
+                        outside = len(open_tags)
                 else:
                     node = folded.get((parent, tag))
                     if node is None:
-                        node = len(self.labels)
-                        self.labels.append(tag)
-                        self.parents.append(parent)
+                        node = new_node(tag, parent)
                         if tag in FOLDED:
                             folded[parent, tag] = node
                     parent = node
             open_tags.append(tag)
+            opened[tag] += 1
             open_nodes.append(parent)
-        text.append(html[done:])
+        if not advert:
+            text.append(html[done:])
         end_block()
         if doubtful:
             self.drop(doubtful)
@@ -331,14 +354,14 @@ def page_nodes(packed: str, shape: tuple) -> tuple[frozenset[int], frozenset[int
 def main_blocks(page: Page, packed: str) -> list[str]:
     """The page's text blocks that belong to its article."""
     changes, region, marked = page_nodes(packed, page.shape())
-    own = [(node, text) for node, text in page.blocks if node in marked]
-    if own:  # an article that is the same on all pages is still one
-        return [text for node, text in own if node in changes] or [text for _, text in own]
+    own = [text for node, text in page.blocks if node in marked]
+    if own:
+        return own
     changing = [(node, text) for node, text in page.blocks if node in changes]
-    inside = [text for node, text in changing if node in region]
-    if 2 * sum(map(len, inside)) < sum(len(text) for _, text in changing):  # this page has its text elsewhere
+    inside = sum(len(text) for node, text in changing if node in region)
+    if 0 in region or 2 * inside < sum(len(text) for _, text in changing):  # no part of the page is the article as a whole
         return [text for _, text in changing]
-    return inside
+    return [text for node, text in page.blocks if node in region]  # headings that all articles share belong to them
 
 
 def article_texts(pages: DataFrame) -> DataFrame:
