@@ -103,7 +103,12 @@ def shuffled_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persistence_baseline(spark: SparkSession, data_dir: str, lag: int = 2, history: float = 0.8) -> DataFrame:
     """Per home, the MAE of predicting each test hour with the load ``lag`` rows earlier."""
-    rows = hourly(spark, data_dir).where(F.col("load_kw").isNotNull()).select("home_id", "ts", "load_kw")
+    return persistence_errors(hourly(spark, data_dir), lag, history)
+
+
+def persistence_errors(hours: DataFrame, lag: int = 2, history: float = 0.8) -> DataFrame:
+    """``persistence_baseline`` of an hourly table."""
+    rows = hours.where(F.col("load_kw").isNotNull()).select("home_id", "ts", "load_kw")
     w = Window.partitionBy("home_id").orderBy("ts")
     scored = (
         rows.withColumn("_i", F.row_number().over(w))

@@ -7,13 +7,16 @@ robust-scaled with train-row medians and quartile ranges. ``trees`` sets the num
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.jobs.features import hourly
+from meterflow.jobs.features import hourly, persistence_errors
 from meterflow.models import data as md
 from meterflow.models.boosting import importances
 from meterflow.models.fleet import MODELS, FleetModels, with_blocks
+from meterflow.models.saved import SavedModels, save_models
 from meterflow.operators import features as feat
 from meterflow.operators.splits import chrono_split as chrono_split_rows
 from meterflow.operators.splits import expanding_folds as expanding_fold_rows
@@ -194,3 +197,41 @@ def same_day_load_estimate(spark: SparkSession, data_dir: str, out_dir: str | No
     board = scored.groupBy("model", "split").agg(_mean_error().alias("mae_kw"))
     rank = Window.partitionBy("split").orderBy(F.col("mae_kw").asc_nulls_last(), "model")
     return board.withColumn("rank_no", F.row_number().over(rank).cast("int"))
+
+
+BLEND = {"elastic_net": .045, "lasso": .05, "ridge": .05, "kernel": .1, "boosted_robust": .15, "boosted_subsampled": .1, "boosted_shallow": .001,
+         "adaboost": 0.0, "random_trees": .0005, "bagged_trees": .0005, "stack": .5}
+
+
+def hourly_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, models: list[str] = MODELS,
+                        trees: dict[str, int] | None = None) -> DataFrame:
+    """From raw readings and weather to trained models, a blend and a board of errors by split.
+
+    Writes the hourly feature table, every fitted model, the test predictions of each model and the board under
+    ``out_dir``. Predictions in sample and of the test rows come from the saved models, read back. Split 'cv' is the mean over
+    the ten expanding folds. The blend needs all models; the baseline predicts the load of two hours earlier.
+    """
+    out_dir = out_dir or new_output_dir(spark, "hourly_forecast_job")
+    hourly(spark, data_dir).write.mode("errorifexists").parquet(f"{out_dir}/hourly_features")
+    hours = spark.read.parquet(f"{out_dir}/hourly_features")
+    prep = Prepared(spark, data_dir, raw=md.training_table(feat.lag_features(hours)))
+    fitted = FleetModels(prep.table, models, folds=True, trees=trees)
+    save_models(fitted, prep.medians, prep.scales, f"{out_dir}/models")
+    folds = fitted.predictions().where(F.col("block").between(0, 9)).groupBy("model", "block").agg(_mean_error().alias("mae_kw"))
+    board = [folds.groupBy("model").agg(F.avg("mae_kw").alias("mae_kw")).withColumn("split", F.lit("cv"))]
+
+    columns = ["home_id", "ts", "split", "label_kw", "model", "predicted_kw"]
+    found = SavedModels(spark, f"{out_dir}/models").predict(prep.raw).select(columns)
+    if set(BLEND) <= set(models):
+        weight = F.element_at(F.create_map(*[F.lit(v) for item in BLEND.items() for v in item]), F.col("model"))
+        blend = found.groupBy("home_id", "ts", "split", "label_kw").agg((F.sum(F.col("predicted_kw") * weight)).alias("predicted_kw"))
+        found = found.unionByName(blend.withColumn("model", F.lit("blend")))
+    found.write.mode("errorifexists").partitionBy("split", "model").parquet(f"{out_dir}/predictions")
+    board.append(spark.read.parquet(f"{out_dir}/predictions").groupBy("model", "split").agg(_mean_error().alias("mae_kw")))
+    baseline = persistence_errors(hours).agg(F.try_divide(F.sum(F.col("mae_kw") * F.col("test_rows")), F.sum("test_rows")).alias("mae_kw"))
+    board.append(baseline.select(F.lit("baseline").alias("model"), F.lit("test").alias("split"), "mae_kw"))
+
+    rank = Window.partitionBy("split").orderBy("mae_kw", "model")
+    ranked = reduce(DataFrame.unionByName, board).withColumn("rank_no", F.row_number().over(rank).cast("int"))
+    ranked.select("model", "split", "mae_kw", "rank_no").write.mode("errorifexists").parquet(f"{out_dir}/leaderboard")
+    return spark.read.parquet(f"{out_dir}/leaderboard")

@@ -241,72 +241,102 @@ def _grow(fit: Fit, found: list[list[float]]) -> None:
     fit.done = largest <= BRANCH_ROWS  # branches small enough are left to single tasks
 
 
-def forest_values(chunks: DataFrame, presets: list[Preset], folds: list[tuple[int, int]],
-                  all_rows: bool = False) -> DataFrame:
-    """Forest predictions (row, name, predicted_kw) of each fold's own block, or with ``all_rows`` of every row."""
+BRANCHES = "fit int, node int, feature binary, cut binary, child binary, value binary"
+
+
+def fit_forests(chunks: DataFrame, presets: list[Preset], folds: list[tuple[int, int]]) -> tuple[list[Fit], DataFrame]:
+    """Trees of every preset for every (first, before) range of blocks: their upper levels, and a table of the branches below."""
     fits = [Fit(p, before, first, number=n) for p in presets for first, before in folds for n in range(p.trees)]
     while not all(f.done for f in fits):
         _one_level(chunks, fits)
 
-    def branches(batches):
+    def deal(batches):
         for chunk in (c for b in batches for c in b.itertuples()):
             block, label, bins = _unpacked(chunk)
-            row = np.frombuffer(chunk.row, np.int64)
             for i, fit in enumerate(fits):
-                learned = (block >= fit.first) & (block < fit.before)
-                wanted = np.full(len(block), True) if all_rows else block == fit.before
-                weight = np.zeros(len(label))
-                weight[learned] = _row_weights(fit, int(learned.sum()), chunk.chunk)
-                use = np.flatnonzero((weight > 0) | wanted)
-                leaf = fit.tree.leaves(bins[use])
-                found = [(n, use[leaf == n]) for n in np.unique(leaf)]
-                if found:
-                    yield pd.DataFrame([
-                        {"fit": i, "node": n, "row": np.where(wanted[r], row[r], -1).tobytes(),
-                         "weight": weight[r].tobytes(), "label": label[r].tobytes(), "bins": bins[r].tobytes()}
-                        for n, r in found])
+                known = np.flatnonzero((block >= fit.first) & (block < fit.before))
+                weight = _row_weights(fit, len(known), chunk.chunk)
+                known, weight = known[weight > 0], weight[weight > 0]
+                leaf = fit.tree.leaves(bins[known])
+                parts = [(n, leaf == n) for n in np.unique(leaf)]
+                if parts:
+                    yield pd.DataFrame([{"fit": i, "node": n, "weight": weight[at].tobytes(), "label": label[known[at]].tobytes(),
+                                         "bins": bins[known[at]].tobytes()} for n, at in parts])
 
     def finish(key, parts):
         fit = fits[key[0]]
-        row = np.frombuffer(b"".join(parts["row"]), np.int64)
         weight, label = np.frombuffer(b"".join(parts["weight"])), np.frombuffer(b"".join(parts["label"]))
-        bins = np.frombuffer(b"".join(parts["bins"]), np.uint8).reshape(len(row), -1)
-        value = grown_branch(bins, label, weight, fit.tree.value[key[1]], fit.preset, [fit.number, key[1]])
-        return pd.DataFrame({"row": row, "name": fit.preset.name, "value": value})[row >= 0]
+        bins = np.frombuffer(b"".join(parts["bins"]), np.uint8).reshape(len(label), -1)
+        tree = grow_branch(bins, label, weight, fit.tree.value[key[1]], fit.preset, [fit.number, int(key[1])])
+        return pd.DataFrame([{"fit": key[0], "node": key[1]} | {n: getattr(tree, n).tobytes() for n in TREE}])
+
+    dealt = chunks.mapInPandas(deal, "fit int, node int, weight binary, label binary, bins binary")
+    return fits, dealt.repartition(4 * _tasks(chunks), "fit", "node").groupBy("fit", "node").applyInPandas(finish, BRANCHES)
+
+
+def forest_values(fits: list[Fit], branches: DataFrame, chunks: DataFrame, last: int | None = None) -> DataFrame:
+    """Forest predictions (row, name, predicted_kw): of each row by the fits that end before its block, or of all by those before ``last``."""
+
+    def route(batches):
+        for chunk in (c for b in batches for c in b.itertuples()):
+            block, _, bins = _unpacked(chunk)
+            row = np.frombuffer(chunk.row, np.int64)
+            for i, fit in enumerate(fits):
+                wanted = np.arange(len(row)) if fit.before == last else np.flatnonzero(block == fit.before) if last is None else []
+                leaf = fit.tree.leaves(bins[wanted]) if len(wanted) else np.zeros(0)
+                parts = [(n, wanted[leaf == n]) for n in np.unique(leaf)]
+                if parts:
+                    yield pd.DataFrame([{"fit": i, "node": n, "row": row[at].tobytes(), "bins": bins[at].tobytes()} for n, at in parts])
+
+    def follow(key, parts, branch):
+        row, fit = np.frombuffer(b"".join(parts["row"]), np.int64), fits[key[0]]
+        value = np.full(len(row), fit.tree.value[key[1]] if len(row) else 0.0)
+        if len(branch) and len(row):
+            tree = Tree(*[np.frombuffer(branch[n].iloc[0], kind) for n, kind in TREE.items()])
+            value = tree.value[tree.leaves(np.frombuffer(b"".join(parts["bins"]), np.uint8).reshape(len(row), -1))]
+        return pd.DataFrame({"row": row, "name": np.full(len(row), fit.preset.name, object), "value": value})
 
-    grown = chunks.mapInPandas(branches, "fit int, node int, row binary, weight binary, label binary, bins binary") \
-        .repartition(4 * _tasks(chunks), "fit", "node").groupBy("fit", "node").applyInPandas(finish, "row long, name string, value double")
-    return grown.groupBy("row", "name").agg(F.avg("value").alias("predicted_kw"))
+    routed = chunks.mapInPandas(route, "fit int, node int, row binary, bins binary")
+    found = routed.groupBy("fit", "node").cogroup(branches.groupBy("fit", "node")).applyInPandas(follow, "row long, name string, value double")
+    return found.groupBy("row", "name").agg(F.avg("value").alias("predicted_kw"))
 
 
-def grown_branch(bins, label, weight, value, preset: Preset, seed: list[int]) -> np.ndarray:
-    """Grow a branch until its leaves are pure and return each row's leaf mean; rows of weight 0 only follow."""
+TREE = {"feature": np.int64, "cut": np.int64, "child": np.int64, "value": np.float64}
+
+
+def grow_branch(bins, label, weight, value, preset: Preset, seed: list[int]) -> Tree:
+    """Grow a branch until its leaves are pure. All rows have a weight above 0."""
     rng = np.random.default_rng([preset.seed, *seed])
-    out = np.full(len(label), value)
-    rows, node = np.arange(len(label)), np.zeros(len(label), dtype=np.int64)
-    for _ in range(200):
-        # Go on with nodes whose learned rows differ in label, numbered anew.
-        learned = weight[rows] > 0
-        low, high = np.full(node.max(initial=0) + 1, np.inf), np.full(node.max(initial=0) + 1, -np.inf)
-        np.minimum.at(low, node[learned], label[rows[learned]])
-        np.maximum.at(high, node[learned], label[rows[learned]])
+    feature, cut, child, values = (np.array([v]) for v in (-1, 0, 0, float(value)))
+    rows, node, name, size = np.arange(len(label)), np.zeros(len(label), np.int64), np.zeros(1, np.int64), 1  # name: number of each open node
+    while len(rows):
+        # Go on with nodes whose rows differ in label, numbered anew.
+        low, high = np.full(len(name), np.inf), np.full(len(name), -np.inf)
+        np.minimum.at(low, node, label[rows])
+        np.maximum.at(high, node, label[rows])
         mixed = low < high
-        rows, node = rows[mixed[node]], (np.cumsum(mixed) - 1)[node[mixed[node]]]
+        rows, node, name = rows[mixed[node]], (np.cumsum(mixed) - 1)[node[mixed[node]]], name[mixed]
         if not len(rows):
             break
         order = np.argsort(node, kind="stable")
         rows, node = rows[order], node[order]
         cuts = _drawn_cuts if preset.random_cuts else _exact_cuts
-        feature, cut, final = cuts(bins[rows], node, label[rows], weight[rows], rng, preset)
-        right = (feature[node] >= 0) & (bins[rows, feature[node]] > cut[node])
+        found, at, final = cuts(bins[rows], node, label[rows], weight[rows], rng, preset)
+        split = found >= 0
+        first = size + 2 * (np.cumsum(split) - 1)
+        feature[name[split]], cut[name[split]], child[name[split]] = found[split], at[split], first[split]
+        size += 2 * split.sum()
+        right = split[node] & (bins[rows, found[node]] > at[node])
+        following = np.stack([np.where(split, first, name), first + 1], 1).ravel()
         node = 2 * node + right
-        total = np.bincount(node, weight[rows])
-        with np.errstate(invalid="ignore", divide="ignore"):
-            mean = np.bincount(node, weight[rows] * label[rows]) / total
-        out[rows] = mean[node]
+        total = np.bincount(node, weight[rows], len(following))
+        mean = np.bincount(node, weight[rows] * label[rows], len(following)) / np.maximum(total, 1e-300)
+        grown = np.repeat(split, 2)
+        feature, cut, child = (np.append(v, np.full(2 * split.sum(), new)) for v, new in ((feature, -1), (cut, 0), (child, 0)))
+        values = np.append(values, mean[grown])
         keep = ~final[node // 2]
-        rows, node = rows[keep], node[keep]
-    return out
+        rows, node, name = rows[keep], node[keep], following
+    return Tree(feature, cut, child, values)
 
 
 def _drawn_cuts(bins, node, label, weight, rng, preset):

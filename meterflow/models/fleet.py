@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,13 +38,17 @@ class FleetModels:
         every = folds or "stack" in names
         self.befores = [b for b in present if b > present[0] and (every or b == TEST_BLOCK)]
         self._fit_linear()
-        boosted = [n for n in self.plain if n in BOOSTED]
-        self.forests = en.sized([n for n in self.plain if n in FORESTS], trees)
-        if boosted or self.forests:
-            self.edges = en.bin_edges(table)
+        boosted, forests = ([n for n in self.plain if n in kind] for kind in (BOOSTED, FORESTS))
         ranges = [(EARLY, b) for b in self.befores]
+        self.edges = en.bin_edges(table) if boosted or forests else np.zeros((0, 0))
         self.boosted = boosting.boost(table, self.edges, en.sized(boosted, trees), ranges) if boosted else []
-        self.chunks = en.packed(table, self.edges) if self.forests else None
+        self.forest, self.branches, self.chunks = [], None, None
+        if forests:
+            self.chunks = en.packed(table, self.edges)
+            self.forest, self.branches = en.fit_forests(self.chunks, en.sized(forests, trees), ranges)
+            if folds or "stack" in names:  # used more than once
+                self.branches = self.branches.checkpoint()
+        self.stack, self.stack_edges = [], np.zeros((0, 0))
         if "stack" in names:
             self._fit_stack(present, folds)
 
@@ -73,9 +78,8 @@ class FleetModels:
         if self.boosted:
             maps.append(boosting.boosted_values(self.boosted, self.edges, fold, F.col("x")))
         found = self.table
-        if self.forests:
-            ranges = [(EARLY, b) for b in self.befores if b == TEST_BLOCK or not last_fit]
-            grown = en.forest_values(self.chunks, self.forests, ranges, all_rows=last_fit)
+        if self.forest:
+            grown = en.forest_values(self.forest, self.branches, self.chunks, TEST_BLOCK if last_fit else None)
             entries = F.map_from_entries(F.collect_list(F.struct("name", "predicted_kw")))
             found = found.join(grown.groupBy("row").agg(entries.alias("_forests")), "row", "left")
             maps.append(F.coalesce("_forests", F.create_map().cast("map<string,double>")))

@@ -55,7 +55,7 @@ def test_forests_predict_every_row_of_their_block(spark, values, monkeypatch, br
     rows = table(spark, x, y)
     presets = [en.Preset("random", 8, random_cuts=True), en.Preset("bagged", 4, bootstrap=True)]
     chunks = en.packed(rows, en.bin_edges(rows))
-    found = en.forest_values(chunks, presets, [(0, 5), (0, 10)]).collect()
+    found = en.forest_values(*en.fit_forests(chunks, presets, [(0, 5), (0, 10)]), chunks).collect()
     wanted = {i for i in range(ROWS) if i * BLOCKS // ROWS in (5, 10)}
     for preset in presets:
         got = {r["row"]: r["predicted_kw"] for r in found if r["name"] == preset.name}
@@ -69,4 +69,5 @@ def test_a_fully_grown_tree_repeats_its_labels(values):
     _, which = np.unique(bins, axis=0, return_inverse=True)
     means = (np.bincount(which, y) / np.bincount(which))[which]
     for preset in (en.Preset("random", 1, random_cuts=True), en.Preset("exact", 1, merge=1)):
-        assert np.allclose(en.grown_branch(bins, y, np.ones(ROWS), 0.0, preset, [0]), means)
+        tree = en.grow_branch(bins, y, np.ones(ROWS), 0.0, preset, [0])
+        assert np.allclose(tree.value[tree.leaves(bins)], means)
