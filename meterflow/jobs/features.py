@@ -12,6 +12,7 @@ from meterflow.jobs.common import clean_meter, weather_local
 from meterflow.operators import features as feat
 from meterflow.operators import profile, splits
 from meterflow.operators import timeseries as tsx
+from meterflow.sources.meters import clean_readings
 from meterflow.sources.tables import read_table
 from meterflow.session import new_output_dir
 
@@ -124,11 +125,12 @@ def persistence_errors(hours: DataFrame, lag: int = 2, history: float = 0.8) ->
 def day_features(spark: SparkSession, data_dir: str, day: dt.date = FORECAST_DAY) -> DataFrame:
     """Lag-feature rows of one local day, lags drawn from the history before it.
 
-    The hourly table is cut to the day plus the look-back of the lags and the label's hour ahead
-    before lagging, so the job reads a day's worth of rows, not the whole history.
+    Readings are cut to the day plus the look-back of the lags and the label's hour ahead before cleaning, so the
+    filter reaches the scan and the job reads little more than a day's rows.
     """
     start = dt.datetime.combine(day, dt.time())
     lo = start - dt.timedelta(hours=feat.N_LAGS - 1)
     hi = start + dt.timedelta(days=1, hours=1)
-    near = hourly(spark, data_dir).where((F.col("ts") >= ntz_literal(lo)) & (F.col("ts") < ntz_literal(hi)))
+    raw = read_table(spark, data_dir, "meter_readings").where((F.col("ts") >= ntz_literal(lo)) & (F.col("ts") < ntz_literal(hi)))
+    near = tsx.hourly_feature_base(clean_readings(raw), weather_local(spark, data_dir))
     return feat.day_rows(feat.lag_features(near), day)

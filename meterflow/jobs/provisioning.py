@@ -211,32 +211,29 @@ def policy_regret(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return spark.read.parquet(f"{out_dir}/policy_costs")
 
 
-def _window_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selection.window_costs(plan_groups(spark, data_dir))
+def window_costs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cost of each policy on every four-slot sliding window, all scored on the same slots, written as a table.
 
-
-def window_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost of each policy on every four-slot sliding window, all scored on the same slots."""
-    return _window_costs(spark, data_dir)
+    The selectors below take this table as ``costs``, so that several of them share one.
+    """
+    out_dir = out_dir or new_output_dir(spark, "window_costs")
+    selection.window_costs(plan_groups(spark, data_dir)).write.mode("errorifexists").parquet(f"{out_dir}/window_costs")
+    return spark.read.parquet(f"{out_dir}/window_costs")
 
 
-def vote_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def vote_selection(spark: SparkSession, data_dir: str, costs: DataFrame | None = None) -> DataFrame:
     """Per home, model and period: window wins per policy and the overall winner."""
-    return selection.vote_selection(_window_costs(spark, data_dir))
+    return selection.vote_selection(costs or window_costs(spark, data_dir))
 
 
-def weight_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def weight_selection(spark: SparkSession, data_dir: str, costs: DataFrame | None = None) -> DataFrame:
     """Per home, model and period: final policy weights from the running closeness score."""
-    return selection.weight_selection(_window_costs(spark, data_dir))
-
+    return selection.weight_selection(costs or window_costs(spark, data_dir))
 
-def selector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total window cost of the vote winner, the weighted mix and the offline optimum, ranked.
 
-    The window cost table is checkpointed once and read by both selectors and the comparison.
-    """
-    checkpoint_root(spark)
-    costs = _window_costs(spark, data_dir).checkpoint()
+def selector_comparison(spark: SparkSession, data_dir: str, costs: DataFrame | None = None) -> DataFrame:
+    """Total window cost of the vote winner, the weighted mix and the offline optimum, ranked."""
+    costs = costs or window_costs(spark, data_dir)
     return selection.selector_comparison(costs, selection.vote_selection(costs), selection.weight_selection(costs))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import nan_to_null
+from meterflow.session import checkpoint_root
 
 CLEAN_COLUMNS = [
     "home_id", "ts", "reading_id", "load_kw", "gen_kw", "grid_kw", "dryer_kw", "washer_kw",
@@ -115,6 +116,7 @@ def merge_deliveries(spark: SparkSession, clean_path: str, quarantine_path: str,
     time, and the row it replaces is written to the quarantine as 'superseded'. New rows that lose
     to a stored row are quarantined as 'superseded' or 'repeat'. Only touched homes are read.
     """
+    checkpoint_root(spark)
     unified = unify_layout(new_raw)
     touched = unified.select("home_id").distinct()
     stored = read_clean_table(spark, clean_path).join(touched, "home_id", "left_semi")
@@ -123,7 +125,7 @@ def merge_deliveries(spark: SparkSession, clean_path: str, quarantine_path: str,
     ranked = (
         both.withColumn("_n", F.row_number().over(rank))
         .withColumn("kept_reading_id", F.min("reading_id").over(Window.partitionBy("home_id", "ts")))
-        .persist()
+        .checkpoint()  # the table read above changes below
     )
     winners = ranked.where((F.col("_n") == 1) & ~F.col("_stored")).select(*CLEAN_COLUMNS)
     losers = ranked.where(F.col("_n") > 1)
@@ -140,4 +142,3 @@ def merge_deliveries(spark: SparkSession, clean_path: str, quarantine_path: str,
     )
     write_clean_table(winners, clean_path, mode="append")
     dropped.write.mode("append").parquet(quarantine_path)
-    ranked.unpersist()
