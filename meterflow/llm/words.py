@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 #: Bytes that end a word: space, tab, newline, vertical tab, form feed, carriage return.
 BLANKS = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _FIRST, _SECOND, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 _KEEP = np.array([(1 << 8 * n) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
