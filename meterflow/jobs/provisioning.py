@@ -12,6 +12,7 @@ from meterflow.plans.demand import hourly_observed_demand
 from meterflow.plans.horizon import horizon_plan, with_committed_plan, with_receding_plan
 from meterflow.plans.offline import explode_plan, static_capacity_k, with_dynamic_plan, with_static_plan
 from meterflow.plans.online import tune_gradient_step, with_gradient_plan
+from meterflow.plans.own_forecasts import own_forecast_plans
 from meterflow.plans.prices import DEFAULT_PRICES
 from meterflow.session import checkpoint_root, new_output_dir
 from meterflow.sources.tables import read_table
@@ -299,3 +300,9 @@ def pooled_capacity_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ["capacity_kw", "static_cost", "dynamic_cost"]
     both = separate.join(pooled.select(*keys, *[F.col(n).alias(f"pooled_{n}") for n in names]), keys)
     return both.select(*keys, "homes", *[f"{kind}_{n}" for n in names for kind in ("separate", "pooled")])
+
+
+def forecast_fed_provisioning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receding and committed reservation on the fleet's own slot forecasts, per home, period, policy and slot."""
+    checkpoint_root(spark)
+    return own_forecast_plans(demand(spark, data_dir))

@@ -63,16 +63,21 @@ def gradient_costs(y, steps: np.ndarray, p: float, a: float, b: float) -> np.nda
 
 
 def window_plans(f, horizon: int, n: int, p: float, a: float, b: float, scale: float = 10.0) -> np.ndarray:
-    """Cheapest plan (pointwise least) of every window ``f[s:s+horizon]``, ``s = 0..n-1``, from state 0.
+    """Cheapest plan (pointwise least) of every window ``f[s:s+horizon]``, ``s = 0..n-1``, from state 0."""
+    f = np.asarray(f, dtype=float)
+    idx = np.arange(n)[:, None] + np.arange(horizon)[None, :]
+    inside = idx < f.shape[0]
+    return plans_of_windows(np.where(inside, f[np.minimum(idx, f.shape[0] - 1)], np.nan), inside, p, a, b, scale)
+
+
+def plans_of_windows(win: np.ndarray, inside: np.ndarray, p: float, a: float, b: float, scale: float = 10.0) -> np.ndarray:
+    """Cheapest plan (pointwise least) of each row of forecasts, from state 0; slots not ``inside`` are left out.
 
     Vectorised over windows and levels: each window's own positive values are its candidate levels
     (repeats give the same answer), and the backward and forward passes are ``horizon`` NumPy steps
     over an ``n x horizon`` array. Returns an ``n x horizon`` array.
     """
-    f = np.asarray(f, dtype=float)
-    idx = np.arange(n)[:, None] + np.arange(horizon)[None, :]
-    inside = idx < f.shape[0]
-    win = np.where(inside, f[np.minimum(idx, f.shape[0] - 1)], np.nan)
+    n, horizon = win.shape
     lev = np.where(win > 0, win, np.nan)
     has = ~np.isnan(lev)
     ps, as_, bs = round(p * scale, 9), round(a * scale, 9), round(b * scale, 9)
