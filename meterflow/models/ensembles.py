@@ -18,7 +18,6 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 BINS = 200          # bins of a feature, by quantiles of the train rows
 BRANCH_ROWS = 50_000  # a forest's branch with at most so many rows is finished by one task

@@ -60,13 +60,6 @@ def feature_names(lags=HOURLY_LAGS, n: int = N_LAGS) -> list[str]:
     return [f"{name}_{d}" for name, _ in lags for d in range(n)]
 
 
-def flatten_lags(rows: DataFrame, lags=HOURLY_LAGS, n: int = N_LAGS) -> DataFrame:
-    """The lag arrays as one column per feature (named by :func:`feature_names`)."""
-    flat = [F.col(name)[d].alias(f"{name}_{d}") for name, _ in lags for d in range(n)]
-    keep = [c for c in rows.columns if c not in {name for name, _ in lags}]
-    return rows.select(*keep, *flat)
-
-
 def day_rows(features: DataFrame, day: dt.date, look_back_hours: int = N_LAGS) -> DataFrame:
     """The feature rows whose ``ts`` falls on ``day``; lags were taken over the whole history."""
     start = dt.datetime.combine(day, dt.time())

@@ -60,13 +60,6 @@ def with_window_plans(groups: DataFrame, forecast: str, horizon: int, n: int = S
     return groups.withColumn(out, F.expr(window_plans_sql(forecast, horizon, n, prices, a_col, b_col)))
 
 
-def committed_plan_sql(forecast: str, horizon: int | str, commitment: int | str, n: int = SLOTS,
-                       prices: Prices = DEFAULT_PRICES, a_col: str | None = None, b_col: str | None = None) -> str:
-    """Array of ``n`` committed decisions, with the window plans bound once."""
-    plans = window_plans_sql(forecast, horizon, n, prices, a_col, b_col)
-    return sql.let(plans, "cwp", committed_from_window_plans("cwp", commitment, n))
-
-
 def committed_from_window_plans(plans: str, commitment: int | str, n: int = SLOTS) -> str:
     """Array of ``n`` committed decisions from window plans: slot ``t`` averages the decisions for
     ``t`` of the windows starting at ``max(1, t-v+1) .. t``, always divided by ``v``."""

@@ -98,18 +98,6 @@ def weight_selection(costs: DataFrame, delta: float = 0.0005) -> DataFrame:
     return gaps.groupBy(*GROUP).agg(*aggs)
 
 
-def weight_paths(costs: DataFrame, delta: float = 0.0005) -> DataFrame:
-    """The weights after every window, as a running sum per group (for charts of the selection)."""
-    gaps = with_gaps(costs)
-    w = Window.partitionBy(*GROUP).orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-    out = gaps
-    for pol in POLICIES:
-        step = F.when(F.col("window_start") < 2, 0).otherwise(
-            (F.col("closest") == pol).cast("int") - (F.col("furthest") == pol).cast("int"))
-        out = out.withColumn(f"{pol}_weight", F.lit(1.0 / 3.0) + F.lit(delta) * F.sum(step).over(w))
-    return out.select(*GROUP, "window_start", *[f"{pol}_weight" for pol in POLICIES])
-
-
 def selector_comparison(costs: DataFrame, votes: DataFrame, weights: DataFrame) -> DataFrame:
     """Total window cost of the vote winner, the weighted mix of policy costs and the offline optimum."""
     joined = costs.join(votes.select(*GROUP, "winner"), GROUP).join(weights, GROUP)

@@ -115,10 +115,6 @@ def window_plan(w: str, p="2.0D", a="20.0D", b="20.0D", tag: str = "w") -> str:
     return let(_levels(w), lv, let(level_onsets(w, lv, p, a, b), on, plan_from_onsets(lv, on, f"size({w})")))
 
 
-def levels_of(w: str) -> str:
-    return _levels(w)
-
-
 def gradient_plan(y: str, step: str, p="0.2D", a="2.0D", b="2.0D") -> str:
     """Online gradient plan over demand ``y``: ``x_1 = 0``, ``x_{t+1} = x_t - step*g_t`` with
     ``g_t = p - a*[y_t > x_t] + (b if x_t > x_{t-1} else -b)``, ``x_0 = 0``; never clipped."""
@@ -129,14 +125,3 @@ def gradient_plan(y: str, step: str, p="0.2D", a="2.0D", b="2.0D") -> str:
         f"(gs, gv) -> named_struct('x', gs.x - {step} * {g}, 'prev', gs.x, 'xs', concat(gs.xs, array(gs.x))), "
         f"gs -> gs.xs)"
     )
-
-
-def gradient_plan_cost(y: str, step: str, p="0.2D", a="2.0D", b="2.0D") -> str:
-    """Cost of the gradient plan over ``y``, folded in the same pass without keeping the plan."""
-    p, a, b, step = _f(p), _f(a), _f(b), _f(step)
-    g = f"(({p} - {a} * IF(gv > gs.x, 1D, 0D)) + IF(gs.x > gs.prev, {b}, -{b}))"
-    cost = f"({p} * gs.x + {a} * greatest(0D, gv - gs.x) + {b} * abs(gs.x - gs.prev))"
-    return (
-        f"aggregate({y}, named_struct('x', 0D, 'prev', 0D, 'acc', 0D), "
-        f"(gs, gv) -> named_struct('x', gs.x - {step} * {g}, 'prev', gs.x, 'acc', gs.acc + {cost}), gs -> gs.acc)"
-    )

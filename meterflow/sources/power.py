@@ -37,7 +37,3 @@ def power_readings(power: DataFrame, submeters: DataFrame) -> DataFrame:
 def training_window(readings: DataFrame, split: dt.datetime = TRAIN_TEST_SPLIT) -> DataFrame:
     """Readings strictly before the split; the filter reaches the Parquet scan."""
     return readings.where(F.col("ts") < ntz_literal(split))
-
-
-def test_window(readings: DataFrame, split: dt.datetime = TRAIN_TEST_SPLIT) -> DataFrame:
-    return readings.where(F.col("ts") >= ntz_literal(split))

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.plans import sql
-from meterflow.plans.horizon import with_committed_plan, with_receding_plan
 from meterflow.plans.offline import with_dynamic_plan, with_static_plan
 from meterflow.plans.online import with_gradient_plan
 
