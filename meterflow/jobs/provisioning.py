@@ -232,6 +232,16 @@ def weight_selection(spark: SparkSession, data_dir: str, costs: DataFrame | None
     return selection.weight_selection(costs or window_costs(spark, data_dir))
 
 
+def window_selection_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window wins and final weights of each policy by the arithmetic of the first published comparison.
+
+    Plans are scored against the forecast, with the original slot offsets, to compare with published win counts.
+    """
+    checkpoint_root(spark)
+    costs = selection.window_costs(plan_groups(spark, data_dir), shifted=True).checkpoint()
+    return selection.vote_selection(costs).join(selection.weight_selection(costs), GROUP)
+
+
 def selector_comparison(spark: SparkSession, data_dir: str, costs: DataFrame | None = None) -> DataFrame:
     """Total window cost of the vote winner, the weighted mix and the offline optimum, ranked."""
     costs = costs or window_costs(spark, data_dir)

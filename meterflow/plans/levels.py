@@ -166,3 +166,32 @@ def window_costs(y, f, size: int, step: float, receding_horizon: int, committed_
     cx = cx / commitment
     committed_cost = plan_costs_rows(cx, yw, p, a, b)
     return np.stack([offline, gradient, receding_cost, committed_cost], axis=1)
+
+
+def shifted_window_costs(f, size: int, step: float, receding_horizon: int, committed_horizon: int, commitment: int,
+                         p: float, a: float, b: float) -> np.ndarray:
+    """Window costs by the arithmetic of the first published comparison; same columns as ``window_costs``.
+
+    Everything is scored against the forecast, from its second slot on. All windows reuse the gradient plan of the first.
+    The gradient and offline plans are scored one slot after the others, the offline plan serves demand of two slots
+    before, and both pay for switching within the shortfall. Forecasts that end within a window are left out of its plan.
+    """
+    f = np.asarray(f, dtype=float)
+    k = len(f) - committed_horizon + 1  # windows start at slots 2 .. k + 1
+    first = np.arange(1, k + 1)
+    own, later = (f[np.minimum(first[:, None] + np.arange(size) + shift, len(f) - 1)] for shift in (0, 1))
+
+    def late_costs(x: np.ndarray) -> np.ndarray:
+        switch = np.abs(np.diff(x, axis=1, prepend=0.0))
+        return (p * x + a * np.maximum(0.0, later - x + b * switch)).sum(axis=1)
+
+    gradient = np.tile(gradient_rows(f[None, 1 : size + 1], step, p, a, b), (k, 1))
+    offline = np.column_stack([np.zeros(k), window_plans(f, size - 1, k + 1, p, a, b)[1:]])
+    rx = receding(f, receding_horizon, k + size, p, a, b)[first[:, None] + np.arange(size)]
+    plans = window_plans(f, committed_horizon, k + size, p, a, b)
+    cx = np.zeros((k, size))
+    for t in range(size):
+        for s in range(t + 1):
+            cx[:, t] += plans[first + s, t - s] if t - s < min(commitment, committed_horizon) else 0.0
+    standard = [plan_costs_rows(x, own, p, a, b) for x in (rx, cx / commitment)]
+    return np.stack([late_costs(offline), late_costs(gradient), *standard], axis=1)

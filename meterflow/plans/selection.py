@@ -25,9 +25,11 @@ _COSTS = ArrayType(ArrayType(DoubleType()))
 
 
 def window_costs(groups: DataFrame, size: int = 4, step: float = DEFAULT_STEP, receding_horizon: int = 3,
-                 committed_horizon: int = 10, commitment: int = 9, prices: Prices = DEFAULT_PRICES) -> DataFrame:
+                 committed_horizon: int = 10, commitment: int = 9, prices: Prices = DEFAULT_PRICES, shifted: bool = False) -> DataFrame:
     """One row per group and window: offline, gradient, receding and committed window costs.
 
+    With ``shifted`` costs follow the first published comparison, see ``levels.shifted_window_costs``.
+
     ``groups`` has one row per (home, model, period) with ``demand`` (672) and ``forecast`` (681). An
     Arrow pandas UDF computes all windows of a group at once (receding decisions and committed window
     plans once per group, sliced per window); rows are then exploded in Spark.
@@ -36,8 +38,9 @@ def window_costs(groups: DataFrame, size: int = 4, step: float = DEFAULT_STEP, r
 
     @pandas_udf(_COSTS)
     def costs(demand: pd.Series, forecast: pd.Series) -> pd.Series:
+        options = (size, step, receding_horizon, committed_horizon, commitment, p, a, b)
         return pd.Series([
-            lv.window_costs(y, f, size, step, receding_horizon, committed_horizon, commitment, p, a, b).tolist()
+            (lv.shifted_window_costs(f, *options) if shifted else lv.window_costs(y, f, *options)).tolist()
             for y, f in zip(demand, forecast)
         ])
 

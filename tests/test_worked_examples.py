@@ -77,3 +77,17 @@ def test_the_reading_that_overlaps_a_change_of_cadence_is_dropped(spark):
     readings = spark.createDataFrame(rows, "home_id string, ts timestamp_ntz, load_kw double")
     homes = spark.createDataFrame([("h", change), ("other", None)], "home_id string, cadence_change_at timestamp_ntz")
     assert [tuple(r) for r in harmonize_cadence(readings, homes).collect()] == [("h", change, 3.0)]
+
+
+def test_shifted_window_costs_follow_their_formulas():
+    f = np.random.default_rng(4).uniform(0, 3, 30).round(1)
+    p, a, b = 0.2, 2.0, 2.0
+    found = lv.shifted_window_costs(f, 4, 0.017, 3, 10, 9, p, a, b)
+    assert found.shape == (21, 4)
+    late = lambda x, i: sum(p * x[k] + a * max(0, f[i + k] - x[k] + b * abs(x[k] - x[k - 1])) for k in range(1, 5))
+    gradient = [0.0, *lv.gradient_rows(f[None, 1:5], 0.017, p, a, b)[0]]
+    for i in range(1, 22):
+        offline = [0.0, 0.0, *lv.dynamic_plan(f[i : i + 3], p, a, b)]
+        receding = [lv.dynamic_plan(f[i + s : i + s + 3], p, a, b)[0] for s in range(4)]
+        expected = [late(offline, i), late(gradient, i), lv.plan_cost(receding, f[i : i + 4], p, a, b)]
+        assert found[i - 1][:3] == pytest.approx(expected)
