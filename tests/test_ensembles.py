@@ -71,3 +71,19 @@ def test_a_fully_grown_tree_repeats_its_labels(values):
     for preset in (en.Preset("random", 1, random_cuts=True), en.Preset("exact", 1, merge=1)):
         tree = en.grow_branch(bins, y, np.ones(ROWS), 0.0, preset, [0])
         assert np.allclose(tree.value[tree.leaves(bins)], means)
+
+
+def test_only_branches_with_many_rows_are_grown_in_further_passes(spark, values, monkeypatch):
+    monkeypatch.setattr(en, "BRANCH_ROWS", 60)
+    x, y = values
+    opened = []
+    grow = en._grow
+
+    def watched(fit, found):
+        grow(fit, found)
+        opened.append(len(fit.open))
+
+    monkeypatch.setattr(en, "_grow", watched)
+    rows = table(spark, x, y)
+    en.fit_forests(en.packed(rows, en.bin_edges(rows)), [en.Preset("random", 6, random_cuts=True)], [(0, BLOCKS)])
+    assert 0 < max(opened) <= ROWS / 60
