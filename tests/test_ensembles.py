@@ -87,3 +87,17 @@ def test_only_branches_with_many_rows_are_grown_in_further_passes(spark, values,
     rows = table(spark, x, y)
     en.fit_forests(en.packed(rows, en.bin_edges(rows)), [en.Preset("random", 6, random_cuts=True)], [(0, BLOCKS)])
     assert 0 < max(opened) <= ROWS / 60
+
+
+def test_leaf_values_follow_each_row_down_its_tree(values):
+    x, y = values
+    bins = x.astype(np.uint8)
+    grown = boosting.grow_ensemble(en.Preset("deep", 5, 4, 0.3, merge=1), BLOCKS, 0, y, bins)
+    expected = []
+    for feature, cut, value in zip(grown.feature, grown.cut, grown.value):
+        node = np.zeros(ROWS, int)
+        for _ in range(4):
+            node = 2 * node + 1 + (bins[np.arange(ROWS), feature[node]] > cut[node])
+        expected.append(value[node])
+    assert np.array_equal(grown.leaf_values(np.ascontiguousarray(bins.T), slice(None)), expected)
+    assert np.allclose(grown.predict(bins), grown.start + 0.3 * np.sum(expected, axis=0, dtype=float))
