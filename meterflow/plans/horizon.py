@@ -87,7 +87,7 @@ def horizon_plan_udf(n: int = SLOTS, p: float = DEFAULT_PRICES.p):
         out = []
         for f, w, v, aa, bb in zip(forecast, horizon, commitment, a, b):
             plans = lv.window_plans(f, int(w), n, p, float(aa), float(bb))
-            out.append(lv.committed_from(plans, int(v), n).tolist())
+            out.append(lv.committed_from(plans, int(v), n))  # as lists, a batch of plans would take four times the memory
         return pd.Series(out)
 
     return plan
