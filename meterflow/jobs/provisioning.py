@@ -149,15 +149,13 @@ def price_sensitivity(spark: SparkSession, data_dir: str, horizon: int = 10, com
                        F.expr(cost).alias("cost"))
 
 
-def _demand_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    arrays = demand(spark, data_dir)
-    planned = with_gradient_plan(with_dynamic_plan(with_static_plan(arrays)))
-    return planned
+def _demand_policies(arrays: DataFrame) -> DataFrame:
+    return with_gradient_plan(with_dynamic_plan(with_static_plan(arrays)))
 
 
 def decision_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand and each demand-only policy's decision, slot by slot."""
-    planned = _demand_policies(spark, data_dir)
+    planned = _demand_policies(demand(spark, data_dir))
     zipped = F.arrays_zip("demand", "dynamic_x", "gradient_x")
     rows = planned.select(*PERIOD, "capacity_kw", F.posexplode_outer(zipped).alias("_i", "_v"))
     return rows.select(
@@ -169,13 +167,16 @@ def decision_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _policy_plans(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Long tables of every policy's plan and cost: (home, period, policy, x array, cost)."""
-    planned = _demand_policies(spark, data_dir)
+    checkpoint_root(spark)
+    # Each policy below reads the demand, and two read the forecasts, so both are worked out once.
+    arrays = demand(spark, data_dir).checkpoint()
+    planned = _demand_policies(arrays)
 
     def one(df, policy, x, cost):
         return df.select(*PERIOD, "demand", policy.alias("policy"), x.cast("array<double>").alias("x"),
                          F.col(cost).alias("cost"))
 
-    groups = with_committed_plan(with_receding_plan(plan_groups(spark, data_dir)))
+    groups = with_committed_plan(with_receding_plan(plan_groups(spark, data_dir, arrays).checkpoint()))
     parts = [
         one(planned, F.lit("static"), F.array_repeat("capacity_kw", 672), "static_cost"),
         one(planned, F.lit("dynamic"), F.col("dynamic_x"), "dynamic_cost"),
@@ -186,16 +187,15 @@ def _policy_plans(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     plans = parts[0]
     for part in parts[1:]:
         plans = plans.unionByName(part)
-    return planned, plans
+    return arrays, plans
 
 
 def policy_regret(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole provisioning job: every policy's cost per home and period and its regret against the
     static and dynamic optima. Writes the demand slots, every plan (long) and the cost table."""
     out_dir = out_dir or new_output_dir(spark, "policy_regret")
-    planned, plans = _policy_plans(spark, data_dir)
-    long_demand_slots(planned).write.mode("errorifexists").parquet(f"{out_dir}/demand_slots")
-    checkpoint_root(spark)
+    arrays, plans = _policy_plans(spark, data_dir)
+    long_demand_slots(arrays).write.mode("errorifexists").parquet(f"{out_dir}/demand_slots")
     plans = plans.checkpoint()
     explode_plan(plans, PERIOD + ["policy"], "x").write.mode("errorifexists").parquet(f"{out_dir}/plans")
     optima = plans.groupBy(*PERIOD).agg(

@@ -49,7 +49,7 @@ def _dynamic_udf(prices: Prices, aligned: bool):
                 tail = lv.dynamic_plan(y[:-1], p, a, b)
                 x = np.concatenate([[0.0], tail])
                 cost = lv.plan_cost(tail, y[:-1], p, a, b)
-            xs.append(x.tolist())
+            xs.append(x)
             costs.append(cost)
         return pd.DataFrame({"x": xs, "cost": costs})
 
