@@ -101,3 +101,17 @@ def test_leaf_values_follow_each_row_down_its_tree(values):
         expected.append(value[node])
     assert np.array_equal(grown.leaf_values(np.ascontiguousarray(bins.T), slice(None)), expected)
     assert np.allclose(grown.predict(bins), grown.start + 0.3 * np.sum(expected, axis=0, dtype=float))
+
+
+def test_packed_targets_are_added_up_exactly_in_any_order(values):
+    x, y = values
+    bins = np.ascontiguousarray(x.astype(np.uint8).T)
+    packed, one, scale = boosting.packed_targets(y)
+    node = (x[:, 0] > 15).astype(np.uint8)
+    both = boosting.histograms(bins, np.arange(4), [packed], node, 2, 40)[0]
+    order = np.random.default_rng(1).permutation(ROWS)
+    whole = boosting.histograms(bins, np.arange(4), [packed[order]], np.zeros(ROWS, np.uint8), 1, 40, order)[0, 0]
+    assert np.array_equal(whole - both[0], both[1])
+    count = np.rint(whole / one)
+    assert np.array_equal(count, [np.bincount(f, minlength=40) for f in bins])
+    assert np.allclose((whole - count * one) / scale, [np.bincount(f, y, 40) for f in bins], atol=1e-6)
