@@ -50,7 +50,7 @@ class ByteTokenizer:
             self.bytes[number] = bytes(map(byte_of.__getitem__, token))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.coder.encode_batch([f" {t}" for t in texts], add_special_tokens=False)]
+        return [e.ids for e in self.coder.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
 
 
 class PieceTokenizer:
@@ -144,10 +144,15 @@ def align_texts(texts: list[str], byte_path: str, piece_path: str) -> dict[str,
 
 def repeated(owner: np.ndarray, value: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (owner, value) in order, and how often each occurs, or the sum of its ``times``."""
-    order = np.lexsort((value, owner))
-    owner, value = owner[order], value[order]
-    first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (value[1:] != value[:-1])))
-    return owner[first], value[first], np.diff(np.append(first, len(owner))) if times is None else np.add.reduceat(times[order], first)
+    size = int(value.max(initial=0)) + 1
+    key = owner * size + value  # one number sorts far quicker than two
+    if times is None:
+        key.sort()
+    else:
+        order = key.argsort()
+        key, times = key[order], times[order]
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    return *np.divmod(key[first], size), np.diff(np.append(first, len(key))) if times is None else np.add.reduceat(times, first)
 
 
 def align_partition(byte_path: str, piece_path: str):
