@@ -115,3 +115,11 @@ def test_packed_targets_are_added_up_exactly_in_any_order(values):
     count = np.rint(whole / one)
     assert np.array_equal(count, [np.bincount(f, minlength=40) for f in bins])
     assert np.allclose((whole - count * one) / scale, [np.bincount(f, y, 40) for f in bins], atol=1e-6)
+
+
+def test_the_best_cut_is_among_the_close_features(values):
+    x, y = values
+    bins = np.ascontiguousarray(x.astype(np.uint8).T)
+    sums = boosting.histograms(bins, np.arange(4), [np.ones(ROWS), y], np.zeros(ROWS, np.uint8), 1, 40)
+    best = en.best_cuts(sums, en.Preset("one", 1, 1, merge=1), [0])[0][0]
+    assert set(boosting.close_features(*sums, 1, 1e-6)) == {0, best}
