@@ -36,7 +36,7 @@ ROUNDS = 60
 
 ASKED = "part long, block long, kind int, keys binary, counts binary"
 ANSWERED = "block long, part long, kind int, counts binary"
-SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, words array<long>, pairs array<long>, deleted array<long>, vocabulary long, train_tokens long"
+SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, counts binary, deleted array<long>, vocabulary long, train_tokens long"
 
 
 def block_grams(docs: pa.Table):
@@ -73,10 +73,6 @@ def by_owner(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.n
     return unique[order], rank[place], np.searchsorted(owner[order], np.arange(parts + 1))
 
 
-def list_column(values: np.ndarray, cuts: np.ndarray, kind: pa.DataType) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, kind))
-
-
 def pack(values: np.ndarray) -> bytes:
     """Whole numbers from 0 as compressed bytes, those of one place value together."""
     planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
@@ -150,10 +146,12 @@ def grid_cells(before: np.ndarray, pair: np.ndarray, word: np.ndarray) -> np.nda
 
 
 def text_counts(parts: int):
+    """Score a block's texts by single words, and pack each text's counts for the mixed model: those of its start and words, then of its pairs."""
+
     def counts_of(docs: pa.Table, answers: pa.Table) -> pa.Table:
         schema = pa.schema(
-            [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("log_counts", pa.float64()), ("words", pa.list_(pa.int64())),
-             ("pairs", pa.list_(pa.int64())), ("deleted", pa.list_(pa.int64())), ("vocabulary", pa.int64()), ("train_tokens", pa.int64())]
+            [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("log_counts", pa.float64()), ("counts", pa.binary()),
+             ("deleted", pa.list_(pa.int64())), ("vocabulary", pa.int64()), ("train_tokens", pa.int64())]
         )
         if not len(docs):  # the sums of the parts' words belong to no block
             sums = np.sum([unpack(c) for c in answers["counts"].to_pylist()], axis=0)
@@ -169,13 +167,14 @@ def text_counts(parts: int):
         size = len(docs)
         own = train[row]
         deleted = np.bincount(grid_cells(before[own] - 1, pair[own] - 1, word[own] - 1), minlength=CELLS)
-        ends = np.append(0, np.cumsum(np.bincount(row, minlength=size)))
+        ends = np.append(0, np.cumsum(np.bincount(row, minlength=size))).tolist()
+        texts = [pack(np.concatenate([counts[0][first + k : end + k + 1], pair[first:end]])) for k, (first, end) in enumerate(zip(ends, ends[1:]))]
         return pa.table(
             {
                 "doc_id": docs["doc_id"], "held_out": docs["held_out"],
                 "n_tokens": pa.array(np.bincount(row, minlength=size)), "n_known": pa.array(np.bincount(row, word > 0, size).astype(np.int64)),
                 "log_counts": pa.array(np.bincount(row, np.log10(word + ADDED), size)),
-                "words": list_column(counts[0], ends + np.arange(size + 1), pa.int64()), "pairs": list_column(pair, ends, pa.int64()),
+                "counts": pa.array(texts, pa.binary()),
                 "deleted": pa.array([deleted, *[None] * (size - 1)], pa.list_(pa.int64())),
                 "vocabulary": pa.nulls(size, pa.int64()), "train_tokens": pa.nulls(size, pa.int64()),
             }
@@ -233,10 +232,11 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     weights = fit_weights(deleted, vocabulary, tokens)
 
     @F.arrow_udf("double")
-    def score(words: pa.Array, pairs: pa.Array) -> pa.Array:
-        return pa.array([text_score(w.values.to_numpy(), p.values.to_numpy(), weights, vocabulary, tokens) for w, p in zip(words, pairs)], pa.float64())
+    def score(counts: pa.Array) -> pa.Array:
+        found = (unpack(c.as_py()).astype(np.int64) for c in counts)  # one more word, the start, than pairs
+        return pa.array([text_score(c[: len(c) // 2 + 1], c[len(c) // 2 + 1 :], weights, vocabulary, tokens) for c in found], pa.float64())
 
     base = F.col("log_counts") - F.col("n_tokens") * F.lit(float(np.log10(tokens + ADDED * (vocabulary + 1))))
     return found.where("n_tokens IS NOT NULL").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), score("words", "pairs").alias("score")
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), score("counts").alias("score")
     )

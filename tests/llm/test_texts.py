@@ -7,11 +7,14 @@ import re
 from collections import Counter
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from meterflow.llm import language_model
 from meterflow.llm.bpe import decode_tokens, encode_text
 from meterflow.llm.labels import hash_fold
 from meterflow.llm.language_model import score_documents
@@ -157,6 +160,19 @@ def test_probabilities_of_all_texts_add_up_to_one(spark):
     assert sum(10 ** r["score"] for r in scored) == pytest.approx(1, abs=0.002)
 
 
+def test_counts_of_a_text_are_kept_packed(spark):
+    """Made-up texts: a text's counts take less than two bytes a word."""
+    words = [f"w{k % 50}" for k in range(5000)]
+    docs = pa.table({"doc_id": [1, 2], "text": [" ".join(words), ""], "block": [0, 0], "held_out": [False, False]})
+    asked = language_model.ask_counts(1)(docs)
+    answers = language_model.add_counts(asked)
+    found = language_model.text_counts(1)(docs, answers.filter(pc.equal(answers["block"], 0)))
+    packed = found["counts"].to_pylist()
+    assert len(packed[0]) < 2 * len(words)
+    assert [len(language_model.unpack(p)) for p in packed] == [2 * len(words) + 3, 3]
+    assert language_model.unpack(packed[1]).tolist() == [2, 2, 1]  # both texts start and end; only one is empty
+
+
 def test_classifiers_on_held_out_texts(spark):
     """Made-up labels: shouted texts are poor, and texts with a made-up insult are toxic."""
     rng = random.Random(5)
