@@ -19,7 +19,7 @@ from meterflow.llm.words import plain_bytes, split_words, text_slices, word_ngra
 
 SEED_WORDS = 5
 GROUP_BYTES = 8 << 20  # text behind the windows that meet in one group
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 MESSAGE = "part long, docs array<long>, starts array<int>, lengths array<int>, windows array<long>, done_docs array<long>, done_starts array<int>, done_lengths array<int>"
 
