@@ -123,3 +123,15 @@ def test_the_best_cut_is_among_the_close_features(values):
     sums = boosting.histograms(bins, np.arange(4), [np.ones(ROWS), y], np.zeros(ROWS, np.uint8), 1, 40)
     best = en.best_cuts(sums, en.Preset("one", 1, 1, merge=1), [0])[0][0]
     assert set(boosting.close_features(*sums, 1, 1e-6)) == {0, best}
+
+
+def test_a_worker_gets_the_ensembles_of_one_block_only(spark, values, monkeypatch):
+    rows = table(spark, *values)
+    edges = en.bin_edges(rows)
+    fits = boosting.boost(rows, edges, [en.Preset("few", 4, 2, 0.5)], [(0, 4), (0, 7)])
+    whole = rows.select("row", boosting.boosted_values(fits, edges, F.col("block"), F.col("x"))["few"].alias("value")).orderBy("row").collect()
+    sent, plain = [], boosting.boosted_values
+    monkeypatch.setattr(boosting, "boosted_values", lambda fits, *rest: sent.append({f.before for f in fits}) or plain(fits, *rest))
+    found = boosting.with_boosted_values(rows, fits, edges, F.col("x")).select("row", F.col("boosted")["few"].alias("value")).orderBy("row").collect()
+    assert found == whole and sum(r["value"] is not None for r in found) == 2 * ROWS // BLOCKS
+    assert sent == [{4}, {7}]
