@@ -5,14 +5,19 @@ are linked with each other. How many documents link a pair of ids tells how firm
 
 Copies of a text are aligned once and count as often as they occur. Texts are dealt into blocks of bounded size. A
 block asks once for each of its pairs, however many of its texts have it, and gets their counts in the corpus back.
+
+Where no token of either vocabulary goes on over a space behind another character, both tokenizers end a token before
+every such space. Texts are cut into words there, a word is encoded and aligned once, and texts add up their words.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +29,9 @@ from pyspark.sql import functions as F
 from meterflow.session import new_output_dir
 
 CHARS_AT_ONCE = 1 << 20
+MEMORY_CHARS = 2 << 20  # length of all words that a Python worker remembers, about 250,000
+#: A space where words part: behind anything but white space, and not the text's last character.
+CUT = re.compile(r"(?<=\S) (?!\Z)")
 BLOCK_CHARS = 8 << 20
 HOT_SHARE = 1000  # texts that make up over one in so many rows, of which there are fewer, are joined in parts
 HOT_PARTS = 64
@@ -32,7 +40,16 @@ ALIGNED = "key binary, copies long, block long, n_a long, n_b long, n_groups lon
 MEASURED = "key binary, n_a long, n_b long, n_groups long, n_links long, groups_sha256 binary, n_best long, count_sum long"
 
 
-class ByteTokenizer:
+class Tokens:
+    """A vocabulary: the ``bytes`` that each id stands for."""
+
+    bytes: list[bytes]
+
+    def written(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self.bytes.__getitem__, ids))
+
+
+class ByteTokenizer(Tokens):
     """A byte-level BPE tokenizer, whose vocabulary writes every byte as one printable character."""
 
     def __init__(self, path: str):
@@ -53,7 +70,7 @@ class ByteTokenizer:
         return [e.ids for e in self.coder.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
 
 
-class PieceTokenizer:
+class PieceTokenizer(Tokens):
     """A SentencePiece tokenizer with byte fallback. It puts a space before every text by itself."""
 
     def __init__(self, path: str):
@@ -67,16 +84,7 @@ class PieceTokenizer:
         return self.coder.encode(texts, num_threads=1)
 
 
-@lru_cache(maxsize=2)
-def load_tokenizers(byte_path: str, piece_path: str) -> tuple[ByteTokenizer, PieceTokenizer, np.ndarray]:
-    """Both tokenizers, once for every Python worker, and the decimal digits of their ids."""
-    both = ByteTokenizer(byte_path), PieceTokenizer(piece_path)
-    most = max(len(t.bytes) for t in both)
-    width = len(str(most))
-    return *both, np.frombuffer("".join(str(k).rjust(width) for k in range(most)).encode(), np.uint8).reshape(most, width)
-
-
-def write_groups(ids: tuple[np.ndarray, np.ndarray], groups: tuple[np.ndarray, np.ndarray], digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def write_groups(ids: list[np.ndarray], groups: tuple[np.ndarray, np.ndarray], digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All groups as ``a1,a2|b1;a3|b2,b3;``, and where each group's text ends."""
     sizes = [np.bincount(g) for g in groups]
     before = np.cumsum(sizes[1]) - sizes[1], np.cumsum(sizes[0])
@@ -91,55 +99,101 @@ def write_groups(ids: tuple[np.ndarray, np.ndarray], groups: tuple[np.ndarray, n
     return written[shown], np.cumsum(shown.sum(1))[np.cumsum(sizes[0] + sizes[1]) - 1]
 
 
-def align_texts(texts: list[str], byte_path: str, piece_path: str) -> dict[str, list | np.ndarray]:
-    """Counts, digest and linked pairs of each text. Texts whose tokens do not give their bytes back have no tokens.
-
-    ``pairs`` holds a text's distinct linked pairs, each as the first id times the second vocabulary's size plus the
-    second id, and ``links`` how often each is linked.
-    """
-    first, second, digits = load_tokenizers(byte_path, piece_path)
-    encoded = [(t.encode(texts), t.bytes) for t in (first, second)]
-    whole = [all(b"".join(map(known.__getitem__, ids[k])) == b" " + text.encode() for ids, known in encoded) for k, text in enumerate(texts)]
-    sound = np.flatnonzero(whole)
-    result = {name: np.zeros(len(texts), np.int64) for name in ("n_a", "n_b", "n_groups", "n_links")}
-    result |= {"groups_sha256": [None] * len(texts), "pairs": [()] * len(texts), "links": [()] * len(texts)}
-    if not len(sound):
+class Aligner:
+    """Both tokenizers, and how they cut the words met first, which include the frequent ones."""
+
+    def __init__(self, byte_path: str, piece_path: str):
+        self.coders = ByteTokenizer(byte_path), PieceTokenizer(piece_path)
+        self.has_words = not any(re.search(r"\S ", token.decode(errors="replace")) for t in self.coders for token in t.bytes)
+        self.sizes = [np.array(list(map(len, t.bytes))) for t in self.coders]
+        most = max(map(len, self.sizes))
+        width = len(str(most))
+        self.digits = np.frombuffer("".join(str(k).rjust(width) for k in range(most)).encode(), np.uint8).reshape(most, width)
+        self.places: dict[str, int] = {}  # of words in ``known``
+        self.known = self.align_words([])
+        self.room = MEMORY_CHARS
+
+    def align_words(self, words: list[str]) -> dict[str, list | np.ndarray]:
+        """Counts, written groups and linked pairs of each word; a word is ``whole`` if its tokens give its bytes back.
+
+        ``pairs`` holds the words' distinct linked pairs one after another, ``n_pairs`` for each word, each as the first
+        id times the second vocabulary's size plus the second id, and ``links`` how often each is linked.
+        """
+        encoded = [t.encode(words) for t in self.coders]
+        plain = [f" {w}".encode() for w in words]
+        whole = [True] * len(words)
+        if any(t.written(chain.from_iterable(lists)) != b"".join(plain) for t, lists in zip(self.coders, encoded)):
+            whole = [all(t.written(x) == text for t, x in zip(self.coders, found)) for text, *found in zip(plain, *encoded)]
+            encoded = [[x if sound else [] for x, sound in zip(lists, whole)] for lists in encoded]
+        ids = [np.fromiter(chain.from_iterable(lists), np.int64) for lists in encoded]
+        word_of = [np.repeat(np.arange(len(words)), np.fromiter(map(len, lists), np.int64)) for lists in encoded]
+        # All whole words stand one after another in both tokenizers' bytes, so their ends are common ends too.
+        ends = [np.cumsum(size[x]) for size, x in zip(self.sizes, ids)]
+        is_end = np.zeros((2, int(ends[0].max(initial=0)) + 1), bool)
+        is_end[0, ends[0]] = is_end[1, ends[1]] = True
+        common = is_end[1, ends[0]], is_end[0, ends[1]]
+        groups = tuple(np.cumsum(c) - c for c in common)
+        word_of_group = word_of[0][common[0]]
+        links = np.bincount(groups[0]) * np.bincount(groups[1])
+        found = {"whole": np.array(whole, bool)} | {n: np.bincount(w, minlength=len(words)) for n, w in zip(("n_a", "n_b", "n_groups"), (*word_of, word_of_group))}
+        found["n_links"] = np.bincount(word_of_group, links, len(words)).astype(np.int64)
+
+        written, group_end = write_groups(ids, groups, self.digits)
+        written, word_end = written.tobytes(), np.append(0, group_end)[np.append(0, np.cumsum(found["n_groups"]))].tolist()
+        found["written"] = [written[a:b] for a, b in zip(word_end, word_end[1:])]
+
+        # A group's equal tokens are taken together, so that a long run of few tokens has few pairs.
+        (a_group, a, a_times), (b_group, b, b_times) = (repeated(group, number) for group, number in zip(groups, ids))
+        partners = np.bincount(b_group)
+        left, right = ranges((np.cumsum(partners) - partners)[a_group], partners[a_group])
+        word, found["pairs"], found["links"] = repeated(word_of_group[a_group[left]], a[left] * len(self.sizes[1]) + b[right], a_times[left] * b_times[right])
+        found["n_pairs"] = np.bincount(word, minlength=len(words))
+        return found
+
+    def align_texts(self, texts: list[str]) -> dict[str, list | np.ndarray]:
+        """Counts, digest, distinct linked ``pairs`` and their ``links`` of each text, as ``align_words`` gives them for words.
+
+        Texts whose tokens do not give their bytes back have no tokens.
+        """
+        words = [CUT.split(t) if self.has_words else [t] for t in texts]
+        before = len(self.places)
+        place = np.array([self.places.setdefault(w, len(self.places)) for some in words for w in some])
+        new = list(islice(self.places, before, None))
+        fresh = self.align_words(new)
+        known = {n: old + fresh[n] if n == "written" else np.concatenate([old, fresh[n]]) for n, old in self.known.items()}
+        length = sum(map(len, new))
+        if length <= self.room:
+            self.known, self.room = known, self.room - length
+        else:
+            for word in new:
+                del self.places[word]
+
+        end = np.cumsum(list(map(len, words)))
+        text_of = np.repeat(np.arange(len(texts)), np.diff(end, prepend=0))
+        sound = np.bincount(text_of, ~known["whole"][place], len(texts)) == 0
+        result = {n: np.bincount(text_of, known[n][place], len(texts)).astype(np.int64) * sound for n in ("n_a", "n_b", "n_groups", "n_links")}
+        written = list(map(known["written"].__getitem__, place.tolist()))
+        result["groups_sha256"] = [hashlib.sha256(b"".join(written[b - len(w) : b])[:-1]).digest() if s else None for w, b, s in zip(words, end.tolist(), sound)]
+
+        text, word, times = repeated(text_of[sound[text_of]], place[sound[text_of]])
+        n_pairs = known["n_pairs"]
+        of, pair = ranges((np.cumsum(n_pairs) - n_pairs)[word], n_pairs[word])
+        text, pair, times = repeated(text[of], known["pairs"][pair], times[of] * known["links"][pair])
+        cut = np.searchsorted(text, np.arange(len(texts) + 1))
+        result |= {n: [values[a:b] for a, b in zip(cut, cut[1:])] for n, values in (("pairs", pair), ("links", times))}
         return result
 
-    ids, ends, text_of = [], [], []
-    for lists, known in encoded:
-        some = [lists[k] for k in sound]
-        ids.append(np.concatenate([np.array(x, np.int64) for x in some]))
-        ends.append(np.cumsum(np.array(list(map(len, known)))[ids[-1]]))
-        text_of.append(np.repeat(np.arange(len(sound)), list(map(len, some))))
-    # All sound texts stand one after another in both tokenizers' bytes, so their ends are common ends too.
-    is_end = np.zeros((2, ends[0][-1] + 1), bool)
-    is_end[0, ends[0]] = is_end[1, ends[1]] = True
-    common = is_end[1, ends[0]], is_end[0, ends[1]]
-    groups = tuple(np.cumsum(c) - c for c in common)
-    text_of_group = text_of[0][common[0]]
-    links = np.bincount(groups[0]) * np.bincount(groups[1])
-    counts = (np.bincount(text_of[0]), np.bincount(text_of[1]), np.bincount(text_of_group), np.bincount(text_of_group, links))
-    for name, values in zip(("n_a", "n_b", "n_groups", "n_links"), counts):
-        result[name][sound] = values
-
-    written, group_end = write_groups(tuple(ids), groups, digits)
-    written = written.tobytes()
-    text_end = np.append(0, group_end[np.cumsum(counts[2]) - 1])
-
-    # A group's equal tokens are taken together, so that a long run of few tokens has few pairs.
-    vocabulary = len(second.bytes)
-    (a_group, a, a_times), (b_group, b, b_times) = (repeated(group, number) for group, number in zip(groups, ids))
-    partners = np.bincount(b_group)
-    first_partner = np.cumsum(partners) - partners
-    left = np.repeat(np.arange(len(a)), partners[a_group])
-    right = np.arange(len(left)) - np.repeat(np.cumsum(partners[a_group]) - partners[a_group], partners[a_group]) + first_partner[a_group[left]]
-    text, pair, times = repeated(text_of_group[a_group[left]], a[left] * vocabulary + b[right], a_times[left] * b_times[right])
-    cut = np.searchsorted(text, np.arange(len(sound) + 1))
-    for k, place in enumerate(sound):
-        result["groups_sha256"][place] = hashlib.sha256(written[text_end[k] : text_end[k + 1] - 1]).digest()
-        result["pairs"][place], result["links"][place] = pair[cut[k] : cut[k + 1]], times[cut[k] : cut[k + 1]]
-    return result
+
+@lru_cache(maxsize=2)
+def aligner(byte_path: str, piece_path: str) -> Aligner:
+    """One for every Python worker."""
+    return Aligner(byte_path, piece_path)
+
+
+def ranges(first: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges that start at ``first``, behind the number of their range."""
+    owner = np.repeat(np.arange(len(first)), length)
+    return owner, np.arange(len(owner)) + (first - np.cumsum(length) + length)[owner]
 
 
 def repeated(owner: np.ndarray, value: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,7 +205,7 @@ def repeated(owner: np.ndarray, value: np.ndarray, times: np.ndarray | None = No
     else:
         order = key.argsort()
         key, times = key[order], times[order]
-    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
     return *np.divmod(key[first], size), np.diff(np.append(first, len(key))) if times is None else np.add.reduceat(times, first)
 
 
@@ -166,7 +220,7 @@ def align_partition(byte_path: str, piece_path: str):
             while start < len(batch):
                 stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + CHARS_AT_ONCE, side="right")))
                 some = batch.slice(start, stop - start)
-                found = align_texts(some["text"].to_pylist(), byte_path, piece_path)
+                found = aligner(byte_path, piece_path).align_texts(some["text"].to_pylist())
                 block = (TaskContext.get().partitionId() << 32) + (done + int(ends[start])) // BLOCK_CHARS
                 found |= {"key": some["key"], "copies": some["copies"], "block": np.full(len(some), block)}
                 found |= {n: pa.array(found[n], pa.list_(pa.int64())) for n in ("pairs", "links")} | {"groups_sha256": pa.array(found["groups_sha256"], pa.binary())}

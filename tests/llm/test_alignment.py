@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from meterflow.llm.alignment import align_tokenizers
+from meterflow.llm.alignment import Aligner, align_tokenizers
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PATHS = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
@@ -74,3 +74,21 @@ def test_rows_without_id_and_an_empty_table(spark):
     docs = spark.createDataFrame([(None, "two words")] * 3 + [(1, "two words")], "doc_id long, text string")
     assert {tuple(r)[:-1] for r in align_tokenizers(docs, *PATHS).collect()} == {(None, 2, 2, 2, 2, 2, 8), (1, 2, 2, 2, 2, 2, 8)}
     assert align_tokenizers(docs.where("false"), *PATHS).count() == 0
+
+
+def test_a_word_is_encoded_once(monkeypatch):
+    found, encoded = Aligner(*PATHS), []
+    for coder in found.coders:
+        monkeypatch.setattr(coder, "encode", lambda words, encode=coder.encode: encoded.extend(words) or encode(words))
+    first = found.align_texts(["to be or not to be", "not  to\n be "])
+    again = found.align_texts(["to be or not to be"])
+    assert Counter(encoded) == dict.fromkeys(["to", "be", "or", "not", " to\n be "], 2)
+    assert again["groups_sha256"] == first["groups_sha256"][:1] and again["n_links"][0] == first["n_links"][0] == 6
+
+
+def test_white_space_between_words():
+    rng = random.Random(3)
+    pool = [" ", " ", "  ", "\n", " \n", "\t", "\x1c", "\u3000", "a", "the", "'s", "12", "!", "▁", "é"]
+    texts = ["".join(rng.choices(pool, k=rng.randint(10, 80))) for _ in range(25)]
+    found = Aligner(*PATHS).align_texts(texts)
+    assert list(zip(*(found[n] for n in ("n_a", "n_b", "n_groups", "n_links", "groups_sha256")))) == [(*t[:4], t[6]) for t in plain_alignment(texts)]
