@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from meterflow.models import boosting
 from meterflow.models import ensembles as en
+from meterflow.models.fleet import FleetModels
 from meterflow.session import checkpoint_root
 
 ROWS, BLOCKS = 330, 11
@@ -135,3 +136,11 @@ def test_a_worker_gets_the_ensembles_of_one_block_only(spark, values, monkeypatc
     found = boosting.with_boosted_values(rows, fits, edges, F.col("x")).select("row", F.col("boosted")["few"].alias("value")).orderBy("row").collect()
     assert found == whole and sum(r["value"] is not None for r in found) == 2 * ROWS // BLOCKS
     assert sent == [{4}, {7}]
+
+
+def test_a_row_is_predicted_once(spark, values):
+    rows = table(spark, *values).withColumns({"home_id": F.lit("a"), "ts": F.col("row"), "split": F.when(F.col("block") == 10, "test").otherwise("train")})
+    fitted = FleetModels(rows, ["boosted_shallow"], folds=False, trees={"boosted_shallow": 4})
+    found = fitted.predictions().where(F.col("split") == "test")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert found.count() == ROWS // BLOCKS
